@@ -32,6 +32,11 @@ from eventmill.operators.rules import BUILTIN_RULES, HOME_CHOOSE_CITY, HOME_PAGE
 EVENT_COLUMNS = ("event", "user_id", "event_ts", "attr_key", "attr_value")
 REJECT_COLUMNS = ("event", "reason", "track_id", "user_id", "event_time", "createday", "source_value")
 
+ROUTED_COLUMNS = (
+    "feed", "event", "user_id", "event_ts", "attr_key", "attr_value", "reason",
+    "track_id", "event_time", "createday", "source_value",
+)
+
 _STRING = "string"
 
 
@@ -64,15 +69,18 @@ def route_events(
     *,
     min_user_length: int = DEFAULT_MIN_USER_ID_LENGTH,
     since: str = DEFAULT_SINCE_DAY,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Every (row, matching rule) pair with its outcome.
 
     Columns: ``feed, event, user_id, event_ts, attr_key, attr_value, reason,
-    track_id, event_time, createday, source_value``; ``reason`` is NULL for accepted
-    events. Split with :func:`tracked_events` and :func:`rejected_events`.
+    track_id, event_time, createday, source_value``, then the input columns named in
+    ``carry``; ``reason`` is NULL for accepted events. Split with
+    :func:`tracked_events` and :func:`rejected_events`.
     """
     rules = _check_rules(rules)
     kept = keep_matching_rows(log, rules, min_user_length=min_user_length, since=since)
+    carry = [c for c in carry if c not in ROUTED_COLUMNS]
 
     # Values shared by several rules are computed once per row, before the fan-out.
     token_cols: dict[tuple[str, str], tuple[str, str]] = {}
@@ -113,6 +121,7 @@ def route_events(
         "user_id",
         "event_time",
         "createday",
+        *[F.col(c).alias(f"_carry_{c}") for c in carry],
         ts.alias("event_ts"),
         F.explode(F.array(*matches)).alias("_m"),
     ).where(F.col("_m").isNotNull())
@@ -129,6 +138,7 @@ def route_events(
         "event_time",
         "createday",
         F.col("_m.source_value").alias("source_value"),
+        *[F.col(f"_carry_{c}").alias(c) for c in carry],
     )
 
 
