@@ -1,7 +1,9 @@
 """Rule jobs over a table folder: each function takes ``(spark, base_dir)``.
 
-``base_dir`` holds the tables as ``<name>.parquet``. The functions return lazy
-DataFrames; the caller triggers them.
+``base_dir`` holds the tables as ``<name>.parquet``. Each single-rule job writes its
+feed as JSON lines into its own fresh folder of the shared checkpoint folder
+(refusing to overwrite) and returns the feed read back as flat events; the other
+jobs return lazy DataFrames.
 """
 
 from __future__ import annotations
@@ -10,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventmill.functions.parsing import link_token, strict_long
 from eventmill.operators import routing
+from eventmill.plans.exports import export_rule_feed
 from eventmill.operators.filters import shared_filter
 from eventmill.operators.rules import (
     BUILTIN_RULES,
@@ -54,17 +57,17 @@ ROUTE_ALL_EVENTS_SQL = TRACKED_EVENTS_SQL
 
 def home_page_view(spark: SparkSession, base_dir: str) -> DataFrame:
     """Home tab taps by identified users."""
-    return routing.rule_events(read_track_log_dir(spark, base_dir), HOME_PAGE_VIEW)
+    return export_rule_feed(spark, base_dir, HOME_PAGE_VIEW)
 
 
 def home_choose_city(spark: SparkSession, base_dir: str) -> DataFrame:
     """City picker taps with the chosen city text."""
-    return routing.rule_events(read_track_log_dir(spark, base_dir), HOME_CHOOSE_CITY)
+    return export_rule_feed(spark, base_dir, HOME_CHOOSE_CITY)
 
 
 def listing_list_click(spark: SparkSession, base_dir: str) -> DataFrame:
     """Listing card clicks, recognised by the card text 'name-8 digits'."""
-    return routing.rule_events(read_track_log_dir(spark, base_dir), LISTING_LIST_CLICK)
+    return export_rule_feed(spark, base_dir, LISTING_LIST_CLICK)
 
 
 def listing_list_click_literal_d(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -75,57 +78,57 @@ def listing_list_click_literal_d(spark: SparkSession, base_dir: str) -> DataFram
 
 def search_result_page_view(spark: SparkSession, base_dir: str) -> DataFrame:
     """Views of the listing search page."""
-    return routing.rule_events(read_track_log_dir(spark, base_dir), SEARCH_RESULT_PAGE_VIEW)
+    return export_rule_feed(spark, base_dir, SEARCH_RESULT_PAGE_VIEW)
 
 
 def search_result_click(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clicks on the listing search page with the clicked text."""
-    return routing.rule_events(read_track_log_dir(spark, base_dir), SEARCH_RESULT_CLICK)
+    return export_rule_feed(spark, base_dir, SEARCH_RESULT_CLICK)
 
 
 def news_banner_click(spark: SparkSession, base_dir: str) -> DataFrame:
     """Article page views counted as banner clicks, with the article id from the URL."""
-    return routing.rule_events(read_track_log_dir(spark, base_dir), NEWS_BANNER_CLICK)
+    return export_rule_feed(spark, base_dir, NEWS_BANNER_CLICK)
 
 
 def news_list_page_view(spark: SparkSession, base_dir: str) -> DataFrame:
     """Views of the news list page."""
-    return routing.rule_events(read_track_log_dir(spark, base_dir), NEWS_LIST_PAGE_VIEW)
+    return export_rule_feed(spark, base_dir, NEWS_LIST_PAGE_VIEW)
 
 
 def news_list_click(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clicks on an article page with the clicked text."""
-    return routing.rule_events(read_track_log_dir(spark, base_dir), NEWS_LIST_CLICK)
+    return export_rule_feed(spark, base_dir, NEWS_LIST_CLICK)
 
 
 def news_detail_page_view(spark: SparkSession, base_dir: str) -> DataFrame:
     """Article page views with the full page URL."""
-    return routing.rule_events(read_track_log_dir(spark, base_dir), NEWS_DETAIL_PAGE_VIEW)
+    return export_rule_feed(spark, base_dir, NEWS_DETAIL_PAGE_VIEW)
 
 
 def listing_detail_page_view(spark: SparkSession, base_dir: str) -> DataFrame:
     """Listing detail page views with the listing id from the URL."""
-    return routing.rule_events(read_track_log_dir(spark, base_dir), LISTING_DETAIL_PAGE_VIEW)
+    return export_rule_feed(spark, base_dir, LISTING_DETAIL_PAGE_VIEW)
 
 
 def share_poster_click(spark: SparkSession, base_dir: str) -> DataFrame:
     """Promotion poster views with the listing id from the URL."""
-    return routing.rule_events(read_track_log_dir(spark, base_dir), SHARE_POSTER_CLICK)
+    return export_rule_feed(spark, base_dir, SHARE_POSTER_CLICK)
 
 
 def contact_phone_click(spark: SparkSession, base_dir: str) -> DataFrame:
     """Phone button clicks on listing pages with the dialled number."""
-    return routing.rule_events(read_track_log_dir(spark, base_dir), CONTACT_PHONE_CLICK)
+    return export_rule_feed(spark, base_dir, CONTACT_PHONE_CLICK)
 
 
 def contact_chat_click(spark: SparkSession, base_dir: str) -> DataFrame:
     """Views of the online consultation page with the house id from the URL."""
-    return routing.rule_events(read_track_log_dir(spark, base_dir), CONTACT_CHAT_CLICK)
+    return export_rule_feed(spark, base_dir, CONTACT_CHAT_CLICK)
 
 
 def register_page_view(spark: SparkSession, base_dir: str) -> DataFrame:
     """Views of the membership invitation page."""
-    return routing.rule_events(read_track_log_dir(spark, base_dir), REGISTER_PAGE_VIEW)
+    return export_rule_feed(spark, base_dir, REGISTER_PAGE_VIEW)
 
 
 HOME_PAGE_VIEW_SQL = rule_events_sql("syPageView")
