@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from eventmill.plans import exports, listings, members, reports, rule_feeds
+from eventmill.plans import building_blocks, exports, listings, members, reports, rule_feeds
 from tests.oracle import assert_same_bag
 
 CASES = [
@@ -64,6 +64,13 @@ CASES = [
     (members, "referral_roots"),
     (members, "referral_team_sizes"),
     (exports, "export_day_partition"),
+    (building_blocks, "scan_event_log"),
+    (building_blocks, "filter_valid_users"),
+    (building_blocks, "filter_since_day"),
+    (building_blocks, "filter_field_match"),
+    (building_blocks, "filter_content_pattern"),
+    (building_blocks, "build_event_envelope"),
+    (building_blocks, "build_event_attrs"),
 ]
 
 
