@@ -22,8 +22,8 @@ EVENT_PREFIX = "app_"
 # Java regular expressions as Spark's rlike runs them, so "$" also accepts one final
 # line terminator.
 LISTING_CARD_PATTERN = "^[一-龥].*-[0-9]{8}$"
-# The same pattern with "\d" read as a plain "d", as the SQL text of the original
-# job yields when its backslash is removed by the SQL string parser.
+# The same pattern with "\d" read as a plain "d": what the pattern becomes when it is
+# written inside a SQL string literal, whose parser drops the backslash.
 LISTING_CARD_PATTERN_LITERAL_D = "^[一-龥].*-d{8}$"
 
 # Columns an attribute may come from.

@@ -91,7 +91,7 @@ def feed_lines(routed: DataFrame, *, on_error: str = "skip") -> DataFrame:
 
     Accepted events become JSON lines. With ``on_error="skip"`` a rejected row yields
     no feed line; with ``on_error="blank"`` it yields an empty line in its feed, as
-    the original export did. Rejected rows are always also returned under the
+    line-per-match consumers expect. Rejected rows are always also returned under the
     feed name ``_rejected`` as JSON records with their reason.
     """
     if on_error not in ("skip", "blank"):
