@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmill.llm.common import read_table, stored
-from eventmill.llm.shingles import VALUES, ShingleHasher, bands, signature, similar
+from eventmill.llm.shingles import VALUES, ShingleHasher, bands, first_shared, signature, similar
 
 #: Links need this share of common shingles, in percent.
 PERCENT = 75
@@ -91,7 +91,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.min("v").alias("m"))
-        large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.least("u", "m").alias("v")).distinct()
+        large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.least("u", "m").alias("v"))
         least = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(least, "u")
         edges = small.where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v")).union(
@@ -167,7 +167,7 @@ def _open_pairs(members: DataFrame, components: DataFrame, signatures: DataFrame
         F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")
     )
     mixed = stored(named.join(mixed.where("low < high").drop("low", "high"), "bucket"), "open-buckets")
-    groups = max(1, math.ceil(mixed.count() / 20_000))
+    groups = max(1, math.ceil(mixed.count() / 5_000))
     blocks = F.ceil(F.col("n") / (BLOCK // 2)).cast("int")
     block = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
     others = F.filter(F.sequence(F.lit(0), blocks - 1), lambda i: i != block)
@@ -183,20 +183,19 @@ def _open_pairs(members: DataFrame, components: DataFrame, signatures: DataFrame
         pdf = pdf.sort_values("bucket", kind="stable")
         values, sets = _matrix(pdf["signature"]), [np.frombuffer(x, dtype=np.uint32) for x in pdf["shingles"]]
         ids, component, bucket = (pdf[c].to_numpy() for c in ("doc_id", "component", "bucket"))
-        # The same document in another bucket is represented by its first row.
-        _, first, number = np.unique(ids, return_index=True, return_inverse=True)
         ends = np.searchsorted(bucket, bucket, side="right")
-        found = np.zeros((0, 2), dtype=np.int64)
+        keep: list[tuple] = []
         at, distance = np.arange(len(pdf)), 1
         # Each row with the one that follows it at some distance in its bucket.
         while len(at := at[at + distance < ends[at]]):
             one = at[component[at] != component[at + distance]]
             one = one[likely(values, one, one + distance)]
-            pairs = np.sort(np.stack([number[one], number[one + distance]], axis=1), axis=1)
-            found = np.unique(np.concatenate([found, pairs]), axis=0) if len(pairs) else found
+            # Of the buckets that two documents share, the first band's is the one to settle the pair.
+            one = one[first_shared(values[one], values[one + distance]) == bucket[one]]
+            keep += [(ids[i], ids[i + distance]) for i in one if similar(sets[i], sets[i + distance], PERCENT - 1)]
             distance += 1
-        keep = [(ids[a], ids[b]) for a, b in first[found] if similar(sets[a], sets[b], PERCENT - 1)]
-        return pd.DataFrame(keep, columns=["a", "b"], dtype="int64")
+        found = np.sort(np.array(keep, dtype=np.int64).reshape(-1, 2), axis=1)
+        return pd.DataFrame(found, columns=["a", "b"])
 
     compared = dealt.groupBy("group").applyInPandas(compare, "a long, b long")
     return compared.distinct()

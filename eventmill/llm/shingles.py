@@ -80,6 +80,12 @@ def bands(signatures: np.ndarray) -> np.ndarray:
     return _mixed((rows * _BAND).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)).astype(np.int64)
 
 
+def first_shared(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The number of the first band that each two signatures (row by row) share."""
+    equal = (one[:, : BANDS * ROWS] == other[:, : BANDS * ROWS]).reshape(-1, BANDS, ROWS).all(axis=2)
+    return bands(one)[np.arange(len(one)), equal.argmax(axis=1)]
+
+
 def similar(one: np.ndarray, other: np.ndarray, percent: int = 75) -> bool:
     """Whether two sets share at least ``percent`` of their union."""
     shared = len(np.intersect1d(one, other, assume_unique=True))
