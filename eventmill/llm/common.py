@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,3 +45,14 @@ def joined_spans(spans: Column) -> Column:
 def count_of_kind(spans: str, kind: str) -> Column:
     """How many of an array's spans are of ``kind``."""
     return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
+def in_parts(batches: Iterable[pa.RecordBatch], text: str = "text", size: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of about ``size`` bytes of text, so that few texts are Python objects at once."""
+    for batch in batches:
+        lengths = pc.fill_null(pc.binary_length(batch.column(text)), 0)
+        ends, start, done = np.cumsum(lengths.to_numpy(zero_copy_only=False)), 0, 0
+        while start < len(batch):
+            stop = max(start + 1, int(np.searchsorted(ends, done + size, side="right")))
+            yield batch.slice(start, stop - start)
+            start, done = stop, ends[stop - 1]

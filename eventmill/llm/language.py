@@ -6,10 +6,11 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmill.llm.common import free_name, read_table
+from eventmill.llm.common import free_name, in_parts, read_table
 
 #: Hash buckets for the n-grams of one to three characters.
 FEATURES = 1 << 16
@@ -116,15 +117,15 @@ def document_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
 
     def count(batches):
         total, rows = np.zeros(FEATURES, dtype=np.int64), 0
-        for pdf in batches:
-            for text in pdf["text"]:
+        for batch in in_parts(batches):
+            for text in batch.column("text").to_pylist():
                 total += ngram_counts(text) > 0
                 rows += 1
         at = np.flatnonzero(total)
-        yield pd.DataFrame({"feature": np.append(at, -1), "n": np.append(total[at], rows)})
+        yield pa.RecordBatch.from_pydict({"feature": np.append(at, -1).astype(np.int32), "n": np.append(total[at], rows)})
 
     # At most one row for each bucket reaches the driver.
-    found = texts.select("text").mapInPandas(count, "feature int, n long").groupBy("feature").agg(F.sum("n").alias("n")).toPandas()
+    found = texts.select("text").mapInArrow(count, "feature int, n long").groupBy("feature").agg(F.sum("n").alias("n")).toPandas()
     frequencies = np.zeros(FEATURES + 1, dtype=np.int64)
     frequencies[found["feature"]] = found["n"]
     return frequencies[:-1], int(frequencies[-1])
@@ -167,9 +168,12 @@ def train_language_model(labelled: DataFrame, sample: int = 4_000, most_language
 def predicted(model: LanguageModel, text: str = "text") -> Column:
     """A struct of the language of a text column and the calibrated probability of it."""
 
-    @F.pandas_udf("lang string, score double")
-    def predict(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([model.predict(t) for t in texts], columns=["lang", "score"])
+    @F.arrow_udf("lang string, score double")
+    def predict(texts: pa.Array) -> pa.Array:
+        # One text at a time is a Python object.
+        found = [model.predict(t.as_py()) for t in texts]
+        kind = pa.struct([("lang", pa.string()), ("score", pa.float64())])
+        return pa.array([{"lang": lang, "score": score} for lang, score in found], kind)
 
     return predict(F.col(text))
 

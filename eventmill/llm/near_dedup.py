@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmill.llm.common import read_table, stored
+from eventmill.llm.common import in_parts, read_table, stored
 from eventmill.llm.shingles import VALUES, ShingleHasher, bands, first_shared, signature, similar
 
 #: Links need this share of common shingles, in percent.
@@ -60,7 +60,7 @@ def sketch(docs: DataFrame) -> DataFrame:
 
     def sketches(batches):
         hasher = ShingleHasher()
-        for batch in batches:
+        for batch in in_parts(batches):
             sets = (hasher.distinct(t) for t in batch.column("text").to_pylist())
             found = [(len(s), hashlib.blake2b(s, digest_size=16).digest(), signature(s)) for s in sets]
             sizes, hashes, signatures = zip(*found) if found else ([], [], [])
@@ -109,7 +109,7 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
     def verify(batches):
         hasher, last = ShingleHasher(), (None, None)
-        for batch in batches:
+        for batch in in_parts(batches, "text_b"):
             a, b, one, other = (batch.column(c).to_pylist() for c in ("a", "b", "text_a", "text_b"))
             keep = []
             for i in range(len(a)):
@@ -145,7 +145,7 @@ def _short_sets(texts: DataFrame) -> DataFrame:
 
     def shorten(batches):
         hasher = ShingleHasher()
-        for batch in batches:
+        for batch in in_parts(batches):
             sets = [(hasher.distinct(t) >> np.uint64(32)).astype(np.uint32) for t in batch.column("text").to_pylist()]
             short = pa.array([np.unique(s).tobytes() for s in sets], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), short], ["doc_id", "shingles"])

@@ -8,8 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmill.llm.common import read_table, stored
-from eventmill.llm.tokens import default_tokenizer, slices, text_encoder
+from eventmill.llm.common import in_parts, read_table, stored
+from eventmill.llm.tokens import default_tokenizer, text_encoder
 
 #: Bytes of a token id.
 WIDTH = 4
@@ -114,12 +114,10 @@ def pack_documents(
 
         encoder, task = text_encoder(tokenizer_path), TaskContext.get().partitionId()
         packer = Packer(task, 2 * task << 32, length, windows, slack)
-        for batch in batches:
-            doc_ids, texts = batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()
-            for first, some in slices(texts):
-                for doc_id, ids in zip(doc_ids[first : first + len(some)], encoder.encode(some)):
-                    packer.add(doc_id, 0, ids + END, len(ids) // WIDTH + 1)
-                yield packer.batch()
+        for batch in in_parts(batches):
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text").to_pylist())):
+                packer.add(doc_id, 0, ids + END, len(ids) // WIDTH + 1)
+            yield packer.batch()
         packer.leave_open()
         yield packer.batch()
 

@@ -13,8 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmill.llm.common import count_of_kind, joined_spans, read_table
-from eventmill.llm.tokens import slices
+from eventmill.llm.common import count_of_kind, in_parts, joined_spans, read_table
 
 
 @dataclass(frozen=True)
@@ -131,16 +130,15 @@ def find_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = BASE_RULES + F
         patterns = [rule.compiled() for rule in rules]
         wanted = np.zeros(1 << 24, dtype=bool)
         wanted[list(set().union(*map(_trigrams, queries)))] = True
-        for batch in batches:
+        for batch in in_parts(batches):
             texts = batch.column("text").to_pylist()
             spans: list[list[tuple]] = [[] for _ in texts]
-            for first, some in slices(texts):
-                index = TrigramIndex(some, wanted)
-                for no, (rule, pattern, query) in enumerate(zip(rules, patterns, queries)):
-                    for i in index.search(query):
-                        for m in pattern.finditer(some[i]):
-                            if m.end(rule.group) - m.start(rule.group) >= rule.least:
-                                spans[first + i].append((m.start(), no, m.end()))
+            index = TrigramIndex(texts, wanted)
+            for no, (rule, pattern, query) in enumerate(zip(rules, patterns, queries)):
+                for i in index.search(query):
+                    for m in pattern.finditer(texts[i]):
+                        if m.end(rule.group) - m.start(rule.group) >= rule.least:
+                            spans[i].append((m.start(), no, m.end()))
             found = [[{"kind": rules[no].kind, "start": s, "end": e} for s, no, e in sorted(own)] for own in spans]
             kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, kind)], ["doc_id", "spans"])

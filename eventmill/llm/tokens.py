@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -20,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from eventmill.llm.common import read_table
+from eventmill.llm.common import in_parts, read_table
 
 _WORD_START = re.compile(r"(?= \S)")
 _ID = np.dtype("<u4")
@@ -114,18 +113,6 @@ def text_encoder(path: str) -> TextEncoder:
     return TextEncoder(path)
 
 
-def slices(texts: list[str], chars: int = 2_000_000) -> Iterator[tuple[int, list[str]]]:
-    """``texts`` in runs of about ``chars`` characters, each with the index of its first text."""
-    start, total = 0, 0
-    for i, text in enumerate(texts):
-        total += len(text)
-        if total >= chars:
-            yield start, texts[start : i + 1]
-            start, total = i + 1, 0
-    if start < len(texts):
-        yield start, texts[start:]
-
-
 def _encode_chunk(tokenizer: Tokenizer, text: str, begin: int, end: int) -> tuple[np.ndarray, np.ndarray, int]:
     """Where words start in ``text[begin:end]`` (offsets in ``text``), the tokens before each, and all tokens."""
     encoded = tokenizer.encode(text[begin:end], add_special_tokens=False)
@@ -178,16 +165,14 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, chunk: int = 32_768) -> D
 
     def count(batches):
         encoder = text_encoder(tokenizer_path)
-        for batch in batches:
+        for batch in in_parts(batches):
             texts = batch.column("text").to_pylist()
             counts = np.zeros(len(texts), dtype=np.int64)
             long = [i for i, t in enumerate(texts) if len(t) > chunk and encoder.cuts_at_spaces]
             for i in long:
                 counts[i] = count_long_text(encoder, texts[i], chunk)
                 texts[i] = ""
-            for start, some in slices(texts):
-                sizes = [len(ids) // _ID.itemsize for ids in encoder.encode(some)]
-                counts[start : start + len(some)] += sizes
+            counts += np.array([len(ids) // _ID.itemsize for ids in encoder.encode(texts)], dtype=np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("n_bytes"), pa.array(counts)], ["doc_id", "n_bytes", "n_tokens"]
             )
