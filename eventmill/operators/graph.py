@@ -8,8 +8,8 @@ loop checks a count per round on the driver; no node data is collected.
 * :func:`roots` jumps pointers (each round doubles the distance covered), so a
   chain of length d needs about log2(d) rounds. A chain that walks more links than
   there are nodes has entered a cycle.
-* :func:`descendant_counts` peels the forest from its leaves, one level per round,
-  then counts each remaining cycle as a whole.
+* :func:`descendant_counts` doubles the depth that each count covers every round, after
+  cutting the links of cycles, and counts each cycle as a whole.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ def parent_edges(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     )
 
 
-def roots(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def roots(edges: DataFrame) -> DataFrame:
     """``node, root, depth`` for ``node, parent`` edges; NULL root and depth for chains entering a cycle."""
     spark = edges.sparkSession
     checkpoint_dir(spark)
@@ -46,7 +46,8 @@ def roots(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
             F.col("parent").isNull().alias("done"),
         )
     )
-    for _ in range(max_rounds):
+    # Distances double, so each chain ends or exceeds the number of nodes.
+    while True:
         pending = state.where(~F.col("done"))
         if pending.isEmpty():
             break
@@ -70,71 +71,48 @@ def roots(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     return state.select("node", F.col("anc").alias("root"), F.col("dist").cast("int").alias("depth"))
 
 
-def descendant_counts(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def cycle_members(edges: DataFrame) -> DataFrame:
+    """``node, cycle`` for the nodes that lie on a cycle, named by its smallest node."""
+    looped = roots(edges).where("root is null").select("node")
+    ring = edges.join(looped, "node").select("node", F.col("parent").alias("anc"), F.least("node", "parent").alias("cycle"))
+    ring = _cut(ring)
+    n, reach = ring.count(), 1
+    while reach < n:
+        onward = ring.select(F.col("node").alias("anc"), F.col("anc").alias("_anc"), F.col("cycle").alias("_cycle"))
+        ring = _cut(ring.join(onward, "anc").select("node", F.col("_anc").alias("anc"), F.least("cycle", "_cycle").alias("cycle")))
+        reach *= 2
+    # As many steps as there are nodes end on a cycle, and all nodes of a cycle are such ends.
+    return ring.join(ring.select(F.col("anc").alias("node")).distinct(), "node").select("node", "cycle")
+
+
+def descendant_counts(edges: DataFrame) -> DataFrame:
     """``node, direct, total``: children, and all nodes reachable downwards (each once, self excluded)."""
-    spark = edges.sparkSession
-    checkpoint_dir(spark)
-    children = edges.where(F.col("parent").isNotNull()).groupBy(F.col("parent").alias("node")).agg(
-        F.count(F.lit(1)).alias("direct")
-    )
+    checkpoint_dir(edges.sparkSession)
+    children = edges.where("parent is not null").groupBy(F.col("parent").alias("node")).agg(F.count("*").alias("direct"))
+    cycles = _cut(cycle_members(edges))
     state = _cut(
-        edges.join(children, "node", "left").select(
-            "node",
-            "parent",
-            F.coalesce("direct", F.lit(0)).alias("direct"),
-            F.coalesce("direct", F.lit(0)).alias("pending"),
-            F.lit(0).cast("long").alias("acc"),
-            F.lit(False).alias("done"),
+        edges.join(cycles, "node", "left").select(
+            "node", F.when(F.col("cycle").isNull(), F.col("parent")).alias("anc"), F.lit(1).cast("long").alias("size")
         )
     )
-    for _ in range(max_rounds):
-        ready = state.where(~F.col("done") & (F.col("pending") == 0))
-        if ready.isEmpty():
-            break
-        up = (
-            ready.where(F.col("parent").isNotNull())
-            .groupBy(F.col("parent").alias("node"))
-            .agg(F.sum(F.col("acc") + 1).alias("_add"), F.count(F.lit(1)).alias("_dec"))
-        )
-        finished = ready.select("node", F.lit(True).alias("_now"))
+    # ``size`` counts the node and what lies below it at less than some distance; ``anc`` is
+    # the node at just that distance above. Each round doubles the distance.
+    while not state.where("anc is not null").isEmpty():
+        below = state.where("anc is not null").groupBy(F.col("anc").alias("node")).agg(F.sum("size").alias("_below"))
+        onward = state.select(F.col("node").alias("anc"), F.col("anc").alias("_anc"))
         state = _cut(
-            state.join(up, "node", "left")
-            .join(finished, "node", "left")
-            .select(
-                "node",
-                "parent",
-                "direct",
-                (F.col("pending") - F.coalesce("_dec", F.lit(0))).alias("pending"),
-                (F.col("acc") + F.coalesce("_add", F.lit(0))).alias("acc"),
-                (F.col("done") | F.coalesce("_now", F.lit(False))).alias("done"),
-            )
-        )
-    # Nodes never finished lie on cycles; give every cycle the label of its smallest node.
-    cyc = state.where(~F.col("done")).select("node", F.col("parent").alias("anc"), "acc")
-    labels = _cut(cyc.select("node", "anc", F.least("node", "anc").alias("label")))
-    for _ in range(max_rounds):
-        lookup = labels.select(F.col("node").alias("anc"), F.col("anc").alias("_anc"), F.col("label").alias("_label"))
-        nxt = _cut(
-            labels.join(lookup, "anc").select(
-                "node", F.col("_anc").alias("anc"), F.least("label", "_label").alias("label")
-            )
+            state.join(below, "node", "left")
+            .join(onward, "anc", "left")
+            .select("node", F.col("_anc").alias("anc"), (F.col("size") + F.coalesce("_below", F.lit(0))).alias("size"))
         )
-        changed = nxt.join(labels.select("node", F.col("label").alias("_old")), "node").where(
-            F.col("label") != F.col("_old")
+    sizes = cycles.join(state, "node").groupBy("cycle").agg(F.sum("size").alias("_whole"))
+    whole = cycles.join(sizes, "cycle").select("node", "_whole")
+    return (
+        state.join(children, "node", "left")
+        .join(whole, "node", "left")
+        .select(
+            "node",
+            F.coalesce("direct", F.lit(0)).cast("long").alias("direct"),
+            (F.coalesce("_whole", "size") - 1).cast("long").alias("total"),
         )
-        labels = nxt
-        if changed.isEmpty():
-            break
-    cycles = (
-        labels.join(cyc.select("node", "acc"), "node")
-        .groupBy("label")
-        .agg(F.count(F.lit(1)).alias("_size"), F.sum("acc").alias("_acc"))
-    )
-    on_cycle = labels.join(cycles, "label").select(
-        "node", (F.col("_size") - 1 + F.col("_acc")).alias("_cycle_total")
-    )
-    return state.join(on_cycle, "node", "left").select(
-        "node",
-        F.col("direct").cast("long").alias("direct"),
-        F.coalesce("_cycle_total", "acc").cast("long").alias("total"),
     )

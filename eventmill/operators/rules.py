@@ -219,21 +219,15 @@ BUILTIN_RULES: tuple[Rule, ...] = (
 
 RULES_BY_FEED = {rule.feed: rule for rule in BUILTIN_RULES}
 
-# A rules table is configuration, read to the driver to build the plan; refuse
-# anything that is clearly not a rule list.
-MAX_RULE_TABLE_ROWS = 1000
-
 
 def rules_from_table(rules_df: DataFrame) -> tuple[Rule, ...]:
     """Build rules from a rules table (``rule_id, feed, event_name, match_*, content_pattern,
     attr_name, attr_source, token_marker``), ordered by ``rule_id``.
 
-    The table is a small configuration table; it is read to the driver once, with its
-    size checked, and compiled into the same column expressions as the built-in rules.
+    The table is configuration: every rule becomes part of the plan. So it is read to the
+    driver once and compiled into the same column expressions as the built-in rules.
     """
-    rows = rules_df.orderBy("rule_id").limit(MAX_RULE_TABLE_ROWS + 1).collect()
-    if len(rows) > MAX_RULE_TABLE_ROWS:
-        raise ValueError(f"rules table has more than {MAX_RULE_TABLE_ROWS} rows")
+    rows = rules_df.orderBy("rule_id").collect()
     rules = []
     for row in rows:
         data = row.asDict()

@@ -22,6 +22,11 @@ DEFAULT_BUCKET_MS = 600_000
 _BUCKET = "_bucket"
 
 
+def exceeds_gap(later: Column, earlier: Column, gap_ms: int) -> Column:
+    """Whether two times lie more than ``gap_ms`` apart, however far: an overflow is a gap too."""
+    return F.coalesce(F.try_subtract(later, earlier) > F.lit(gap_ms), F.lit(True))
+
+
 def time_bucket(ts: Column | str, bucket_ms: int = DEFAULT_BUCKET_MS) -> Column:
     """Floor of ``ts / bucket_ms``; monotone in ``ts``, so bucket order is time order."""
     ts = F.col(ts) if isinstance(ts, str) else ts
@@ -93,7 +98,7 @@ def sessionize(
     w = Window.partitionBy(key, _BUCKET).orderBy(ts)
     prev_in = F.lag(ts).over(w)
     rows = rows.withColumn("_prev_in", prev_in)
-    inner_start = F.col("_prev_in").isNotNull() & ((F.col(ts) - F.col("_prev_in")) > F.lit(gap_ms))
+    inner_start = F.col("_prev_in").isNotNull() & exceeds_gap(F.col(ts), F.col("_prev_in"), gap_ms)
     rows = rows.withColumn("_inner_start", inner_start.cast("int"))
 
     buckets = rows.groupBy(key, _BUCKET).agg(
@@ -105,7 +110,7 @@ def sessionize(
     prev_last = F.lag("_last_ts").over(wb)
     buckets = buckets.withColumn(
         "_bucket_start",
-        (prev_last.isNull() | ((F.col("_first_ts") - prev_last) > F.lit(gap_ms))).cast("int"),
+        (prev_last.isNull() | exceeds_gap(F.col("_first_ts"), prev_last, gap_ms)).cast("int"),
     )
     buckets = buckets.withColumn("_starts", F.col("_bucket_start") + F.col("_inner_starts"))
     buckets = buckets.select(

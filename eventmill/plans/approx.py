@@ -1,50 +1,32 @@
 """Approximate reports with bounded memory per task.
 
-* Distinct users use HyperLogLog++ (``approx_count_distinct``) at 1% standard error;
-  groups whose estimate is small are recounted exactly, so small groups are exact.
-* The most viewed listings use Misra-Gries summaries: each task keeps at most
-  ``k`` counters, summaries add up across tasks, and every estimate is low by at
-  most ``V / (k + 1)`` for ``V`` counted views.
+* Distinct users come from one HyperLogLog sketch per group, which is exact for small groups.
+* The most viewed listings come from Spark's frequent-items sketch (``approx_top_k``).
 * Event-time quantiles use Spark's ``percentile_approx`` (a Greenwald-Khanna style
   sketch), which returns values that occur in the data.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmill.functions.calendar import local_day
-from eventmill.operators.joins import broadcast_if_small
 from eventmill.plans.listings import listing_views
 from eventmill.plans.reports import _tracked
 
-DISTINCT_RSD = 0.01
-# Estimates below this are recounted exactly; far above 100 given a 1% standard error.
-EXACT_BELOW = 1000
+# Binary logarithm of a sketch's registers; the standard error is about 0.8%.
+SKETCH_SIZE = 14
 TOP_LISTINGS = 20
-MG_COUNTERS = 2000
+# Items a sketch tracks; an estimate is off by less than 0.05% of all rows.
+ITEMS_TRACKED = 10_000
 QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct_users(events: DataFrame, group: list[str | Column], name: str = "users_estimate") -> DataFrame:
-    """Approximate distinct ``user_id`` per group, exact for groups with small estimates."""
-    cols = [F.col(g) if isinstance(g, str) else g for g in group]
-    keyed = events.select(*cols, "user_id")
-    keys = keyed.columns[:-1]
-    est = keyed.groupBy(*keys).agg(F.approx_count_distinct("user_id", DISTINCT_RSD).alias("_est"))
-    small = est.where(F.col("_est") < F.lit(EXACT_BELOW)).select(*keys)
-    exact = (
-        keyed.join(broadcast_if_small(small), keys, "left_semi")
-        .groupBy(*keys)
-        .agg(F.count_distinct("user_id").alias("_exact"))
-    )
-    return est.join(exact, keys, "left").select(
-        *keys, F.coalesce("_exact", "_est").cast("double").alias(name)
-    )
+    """Approximate distinct ``user_id`` per group, in one aggregate."""
+    users = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", SKETCH_SIZE))
+    return events.groupBy(*group).agg(users.cast("double").alias(name))
 
 
 def approx_users_per_feed(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -57,35 +39,16 @@ def approx_daily_users(spark: SparkSession, base_dir: str) -> DataFrame:
     return approx_distinct_users(_tracked(spark, base_dir), [local_day("event_ts").alias("local_day")])
 
 
-def _misra_gries(k: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        for batch in batches:
-            counters = counters.add(batch["item"].value_counts(), fill_value=0).astype("int64")
-            if len(counters) > k:
-                cut = counters.nlargest(k + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        yield pd.DataFrame({"item": counters.index.astype("int64"), "count": counters.values.astype("int64")})
-
-    return summarise
-
-
-def heavy_hitters(items: DataFrame, k: int = MG_COUNTERS) -> DataFrame:
-    """Approximate counts of frequent values of column ``item`` with ``k`` counters per task.
-
-    Each estimate is at most the true count and at least the true count minus
-    ``V / (k + 1)``, where ``V`` is the number of rows.
-    """
-    summaries = items.select(F.col("item").cast("long").alias("item")).mapInPandas(
-        _misra_gries(k), "item long, count long"
-    )
-    return summaries.groupBy("item").agg(F.sum("count").alias("estimate"))
+def heavy_hitters(items: DataFrame, k: int, tracked: int = ITEMS_TRACKED) -> DataFrame:
+    """The ``k`` most frequent values of column ``item`` with their approximate counts."""
+    top = items.agg(F.expr(f"approx_top_k(item, {k}, {tracked})").alias("top"))
+    return top.select(F.explode("top").alias("top")).select("top.item", F.col("top.count").alias("estimate"))
 
 
 def approx_top_listings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The twenty most viewed listings by approximate view count (error at most 0.05% of views)."""
+    """The twenty most viewed listings by approximate view count (error below 0.05% of views)."""
     views = listing_views(spark, base_dir).select(F.col("building_id").alias("item"))
-    top = heavy_hitters(views).orderBy(F.col("estimate").desc(), F.col("item")).limit(TOP_LISTINGS)
+    top = heavy_hitters(views.where("item is not null"), TOP_LISTINGS)
     return top.select(F.col("item").alias("building_id"), F.col("estimate").alias("views_estimate"))
 
 

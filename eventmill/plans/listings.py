@@ -21,7 +21,7 @@ from eventmill.operators.rules import (
     NEWS_BANNER_CLICK,
     SHARE_POSTER_CLICK,
 )
-from eventmill.operators.sequences import with_neighbours
+from eventmill.operators.sequences import exceeds_gap, with_neighbours
 from eventmill.plans.rule_sql import KEPT_ROWS_SQL, rule_events_sql, token_sql
 from eventmill.sources.tables import read_table, read_track_log_dir
 
@@ -223,7 +223,7 @@ def listing_view_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
     n = with_neighbours(views, "user_id", ["event_ts", "building_id"], [])
     moves = n.where(
         F.col("next_event_ts").isNotNull()
-        & ((F.col("next_event_ts") - F.col("event_ts")) <= F.lit(TRANSITION_GAP_MS))
+        & ~exceeds_gap(F.col("next_event_ts"), F.col("event_ts"), TRANSITION_GAP_MS)
     ).select(F.col("building_id").alias("from_id"), F.col("next_building_id").alias("to_id"), "user_id")
     return (
         moves.groupBy("from_id", "to_id", "user_id")

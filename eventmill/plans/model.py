@@ -34,7 +34,7 @@ def member_features(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_events"),
         F.count_if(contact).alias("n_contacts"),
         F.count_distinct(local_day("event_ts")).alias("n_days"),
-        ((F.max("event_ts") - F.min("event_ts")) / F.lit(86_400_000.0)).alias("span_days"),
+        ((F.max("event_ts").cast("double") - F.min("event_ts")) / F.lit(86_400_000.0)).alias("span_days"),
         *per_feed,
     )
     members = current_members(spark, base_dir).select(

@@ -44,6 +44,7 @@ from eventmill.plans.rule_sql import (
     strict_long_sql,
     token_sql,
 )
+from eventmill.session import work_dir
 from eventmill.sources.tables import read_table, read_track_log_dir
 
 
@@ -149,8 +150,10 @@ REGISTER_PAGE_VIEW_SQL = rule_events_sql("registerPageView")
 
 
 def quarantine_bad_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rows a rule matched but rejected, with the rule's event and the first reason."""
-    return routing.quarantine_bad_rows(read_track_log_dir(spark, base_dir))
+    """Write the rows that a rule matched but rejected, with the first reason, as a table; return it."""
+    path = work_dir(spark, "quarantine")
+    routing.quarantine_bad_rows(read_track_log_dir(spark, base_dir)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 QUARANTINE_BAD_ROWS_SQL = REJECTED_ROWS_SQL

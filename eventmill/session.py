@@ -49,6 +49,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh, not yet existing folder for one run of job ``name`` in the shared checkpoint folder."""
-    return f"{checkpoint_dir(spark)}/eventmill/{name}-{uuid.uuid4().hex}"
-
+    """A not yet existing folder for one run of job ``name``, under the shared checkpoint folder.
+
+    It goes when the session's JVM ends normally.
+    """
+    folder = f"{checkpoint_dir(spark)}/eventmill/{name}-{uuid.uuid4().hex}"
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    store.mkdirs(path)
+    store.deleteOnExit(path)
+    return f"{folder}/data"

@@ -10,19 +10,29 @@ partial batch.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventmill.functions.calendar import local_day
 from eventmill.operators import routing
-from eventmill.sources.tables import TRACK_LOG_SCHEMA
+from eventmill.sources.tables import TRACK_LOG_SCHEMA, check_rule_columns
 
 EVENT_SINK_SCHEMA = "event string, user_id string, event_ts bigint, attr_key string, attr_value string"
 
 
 def read_log_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The tracking-log folder as a stream, bound to the declared log schema."""
+    """The tracking-log folder as a stream, bound to the declared log schema.
+
+    Files that are there already must have every column that the rules need; a stream would
+    read a missing one as NULL and lose feeds without a word.
+    """
+    try:
+        check_rule_columns(spark.read.parquet(source_dir))
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":  # no file has arrived yet
+            raise
     reader = spark.readStream.schema(TRACK_LOG_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

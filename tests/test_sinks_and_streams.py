@@ -13,7 +13,7 @@ from eventmill.operators import routing
 from eventmill.operators.rules import BUILTIN_RULES
 from eventmill.plans import approx, exports, rule_feeds
 from eventmill.sources import feeds as feed_io
-from eventmill.sources.tables import read_track_log_dir
+from eventmill.sources.tables import MissingColumnsError, read_track_log_dir
 from eventmill.streaming import jobs
 from tests.oracle import assert_same_bag, duckdb_rows
 
@@ -112,13 +112,23 @@ def test_approximate_distinct_users_is_exact_when_small(spark, sf001):
             assert abs(got[event] - users) <= 0.05 * users
 
 
-def test_heavy_hitters_error_bound(spark, sf001):
-    items = spark.range(0, 5000).select((F.col("id") % 7 + F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))).alias("item"))
+def test_heavy_hitters_error_bound(spark):
+    items = spark.range(0, 50_000).select(F.when(F.col("id") % 3 == 0, F.col("id") % 7).otherwise(F.col("id")).alias("item"))
     exact = dict(items.groupBy("item").count().collect())
-    est = dict(approx.heavy_hitters(items, k=50).collect())
-    for item, count in est.items():
-        assert count <= exact[item]
-        assert count >= exact[item] - 5000 / 51
+    top = dict(approx.heavy_hitters(items, 7, tracked=1000).collect())
+    assert set(top) == set(range(7))
+    assert all(abs(n - exact[item]) <= 0.01 * 50_000 for item, n in top.items())
+
+
+def test_approximate_reports_read_the_log_once(spark, sf001):
+    for job in (approx.approx_users_per_feed, approx.approx_daily_users):
+        assert job(spark, sf001)._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+
+
+def test_stream_refuses_a_log_without_a_rule_column(spark, sf001, scratch):
+    read_track_log_dir(spark, sf001).drop("title").write.parquet(f"{scratch}/log")
+    with pytest.raises(MissingColumnsError, match="title"):
+        jobs.read_log_stream(spark, f"{scratch}/log")
 
 
 def test_quantiles_come_from_the_data(spark, sf001):
