@@ -119,8 +119,9 @@ def encode_event_json(spark: SparkSession, base_dir: str) -> DataFrame:
 def rebalance_output(spark: SparkSession, base_dir: str) -> DataFrame:
     """Feed lines after the output shuffle: five hash buckets per feed, one task each."""
     routed = routing.route_events(read_track_log_dir(spark, base_dir))
-    lines = feed_io.feed_lines(routed).where(F.col("feed") != F.lit(feed_io.REJECTED_FEED))
-    return feed_io.rebalance_lines(lines, feed_io.DEFAULT_FILES_PER_FEED)
+    lines = feed_io.feed_lines(routed).where(~F.col("rejected"))
+    feeds = [rule.feed for rule in BUILTIN_RULES]
+    return feed_io.rebalance_lines(lines, feeds, feed_io.DEFAULT_FILES_PER_FEED).select("feed", "line")
 
 
 def write_event_feeds(spark: SparkSession, base_dir: str) -> DataFrame:

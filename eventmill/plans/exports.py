@@ -31,12 +31,11 @@ def export_feeds(
     n_files: int = feed_io.DEFAULT_FILES_PER_FEED,
     on_error: str = "skip",
     exact_files: bool = False,
-    rejects_dir: str | None = None,
 ) -> list[str]:
     """Route ``log`` with ``rules`` and write one JSON-lines folder per feed under ``root``.
 
     One scan, one shuffle, one write job. Fails before writing if ``root`` exists.
-    Rejected rows go to ``rejects_dir`` (default ``<root>/_rejected``).
+    Rejected rows go to ``<root>/_rejected``.
     """
     if feed_io.path_exists(spark, root):
         raise feed_io.OutputExistsError(f"{root} already exists")
@@ -48,7 +47,6 @@ def export_feeds(
         feeds=[r.feed for r in rules],
         n_files=n_files,
         exact_files=exact_files,
-        rejects_dir=rejects_dir,
     )
 
 
@@ -63,8 +61,8 @@ def resume_feeds(
 ) -> list[str]:
     """Finish an export into ``root``: write every feed not yet committed, leave committed ones.
 
-    Staging data of a stopped run stays hidden and is never read. Running it after
-    completion writes nothing. Returns the feeds written by this call.
+    ``log`` must be that of the stopped run, whose staging data stays hidden and is never
+    read. Running it after completion writes nothing. Returns the feeds written by this call.
     """
     if not feed_io.path_exists(spark, root):
         return export_feeds(spark, log, root, rules=rules, n_files=n_files, on_error=on_error)

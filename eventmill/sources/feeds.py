@@ -1,14 +1,16 @@
 """Event feeds as JSON lines: one folder per feed, committed feed by feed.
 
 Writing runs one Spark job: every line is shuffled once on (feed, hash bucket) and
-written with ``partitionBy("feed")`` into a hidden staging folder under the output
+written, partitioned by feed, into a hidden staging folder under the output
 root. Each complete feed folder is then renamed to ``<root>/<feed>``; a rename is
 atomic on HDFS-like file systems, so a feed folder is either complete (it holds a
-``_SUCCESS`` marker) or absent. A stopped export leaves only complete feeds plus
-hidden staging data that readers skip, and :func:`resume_feeds` writes the rest.
+``_SUCCESS`` marker) or absent. A feed's rejected rows are moved the same way, just
+before it, to ``<root>/_rejected/feed=<feed>``. A stopped export leaves only complete
+folders plus hidden staging data that readers skip, and
+:func:`eventmill.plans.exports.resume_feeds` writes the rest.
 
-At most ``n_files`` files land in each feed folder: lines go to ``n_files`` hash
-buckets per feed, and each bucket is written by one task.
+At most ``n_files`` files land in each feed folder: rows go to ``n_files`` hash
+buckets per feed, and each bucket is written by a task of its own.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from eventmill.operators.rules import BUILTIN_RULES
 
 DEFAULT_FILES_PER_FEED = 5
 SUCCESS_MARKER = "_SUCCESS"
-REJECTED_FEED = "_rejected"
+REJECTED_FOLDER = "_rejected"
 
 REJECT_RECORD_SCHEMA = (
     "event string, reason string, track_id bigint, user_id string, event_time string, "
@@ -58,7 +60,8 @@ def _list_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(p)]
 
 
-def _rename(spark: SparkSession, src: str, dst: str) -> None:
+def move_folder(spark: SparkSession, src: str, dst: str) -> None:
+    """Rename ``src`` to ``dst``, which must not exist."""
     fs, s = _fs(spark, src)
     _, d = _fs(spark, dst)
     if fs.exists(d):
@@ -87,41 +90,43 @@ def _delete_own(spark: SparkSession, path: str) -> None:
 
 
 def feed_lines(routed: DataFrame, *, on_error: str = "skip") -> DataFrame:
-    """``feed, line`` for every routed row.
+    """``feed, rejected, line, row_hash`` for every routed row.
 
-    Accepted events become JSON lines. With ``on_error="skip"`` a rejected row yields
-    no feed line; with ``on_error="blank"`` it yields an empty line in its feed, as
-    line-per-match consumers expect. Rejected rows are always also returned under the
-    feed name ``_rejected`` as JSON records with their reason.
+    Accepted events become JSON lines. A rejected row becomes a JSON record with its
+    reason, marked ``rejected``. With ``on_error="blank"`` it also yields an empty line in
+    its feed, as line-per-match consumers expect. ``row_hash`` depends on the row itself,
+    so equal lines have different ones.
     """
     if on_error not in ("skip", "blank"):
         raise ValueError("on_error must be 'skip' or 'blank'")
+
+    def entry(rejected: bool, line: Column) -> Column:
+        return F.struct(F.lit(rejected).alias("rejected"), line.alias("line"))
+
     accepted = F.col("reason").isNull()
-    line = event_json_line("event", "user_id", "event_ts", "attr_key", "attr_value")
-    feed_row: Column = F.when(
-        accepted, F.struct(F.col("feed").alias("feed"), line.alias("line"))
-    )
+    event = F.when(accepted, entry(False, event_json_line("event", "user_id", "event_ts", "attr_key", "attr_value")))
     if on_error == "blank":
-        feed_row = feed_row.otherwise(F.struct(F.col("feed").alias("feed"), F.lit("").alias("line")))
-    reject_line = F.to_json(
+        event = event.otherwise(entry(False, F.lit("")))
+    record = F.to_json(
         F.struct("event", "reason", "track_id", "user_id", "event_time", "createday", "source_value")
     )
-    reject_row = F.when(
-        ~accepted, F.struct(F.lit(REJECTED_FEED).alias("feed"), reject_line.alias("line"))
-    )
+    entries = F.array(event, F.when(~accepted, entry(True, record)))
+    row_hash = F.xxhash64("track_id", "user_id", "event_time", "source_value")
     return (
-        routed.select(F.explode(F.array(feed_row, reject_row)).alias("_l"))
+        routed.select("feed", row_hash.alias("row_hash"), F.explode(entries).alias("_l"))
         .where(F.col("_l").isNotNull())
-        .select("_l.feed", "_l.line")
+        .select("feed", "_l.rejected", "_l.line", "row_hash")
     )
 
 
-def rebalance_lines(lines: DataFrame, n_files: int) -> DataFrame:
-    """Shuffle lines so that each (feed, bucket) of ``n_files`` buckets sits in one task."""
+def rebalance_lines(lines: DataFrame, feeds: Sequence[str], n_files: int) -> DataFrame:
+    """The lines of ``feeds``, shuffled so that each feed sits in ``n_files`` tasks of its own."""
     if n_files < 1:
         raise ValueError("n_files must be at least 1")
-    bucket = F.pmod(F.xxhash64("line"), F.lit(n_files))
-    return lines.repartition("feed", bucket)
+    feed_no = F.array_position(F.array(*map(F.lit, feeds)), F.col("feed")) - 1
+    task = (feed_no * n_files + F.pmod("row_hash", F.lit(n_files))).cast("int")
+    wanted = lines.where(F.col("feed").isin(*feeds))
+    return wanted.repartitionById(len(feeds) * n_files, task).drop("row_hash")
 
 
 # --------------------------------------------------------------------------- writing
@@ -135,15 +140,13 @@ def write_feeds(
     feeds: Sequence[str] | None = None,
     n_files: int = DEFAULT_FILES_PER_FEED,
     exact_files: bool = False,
-    rejects_dir: str | None = None,
     must_not_exist: bool = True,
 ) -> list[str]:
     """Write ``feed, line`` rows as ``<root>/<feed>/`` folders of text files; return the feeds written.
 
     Every feed in ``feeds`` (default: the built-in rules' feeds) gets a folder, empty
     feeds included. With ``exact_files`` each folder holds exactly ``n_files`` part
-    files, padded with empty ones. Lines of the ``_rejected`` feed go to
-    ``rejects_dir`` (default ``<root>/_rejected``) as one folder per run.
+    files, padded with empty ones. Rejected rows go to ``<root>/_rejected/feed=<feed>``.
     """
     feeds = list(feeds) if feeds is not None else [r.feed for r in BUILTIN_RULES]
     if must_not_exist and path_exists(spark, root):
@@ -153,17 +156,17 @@ def write_feeds(
             raise OutputExistsError(f"{root}/{feed} already exists")
     run = uuid.uuid4().hex
     staging = f"{root}/_staging-{run}"
-    wanted = lines.where(F.col("feed").isin(*feeds, REJECTED_FEED))
-    rebalance_lines(wanted, n_files).write.partitionBy("feed").text(staging)
-
-    staged = set(_list_names(spark, staging))
-    rejects = f"{staging}/feed={REJECTED_FEED}"
-    if f"feed={REJECTED_FEED}" in staged:
-        target = rejects_dir or f"{root}/{REJECTED_FEED}"
-        _mkdirs(spark, target)
-        _rename(spark, rejects, f"{target}/run={run}")
+    rebalance_lines(lines, feeds, n_files).write.partitionBy("rejected", "feed").text(staging)
+
+    staged = set(_list_names(spark, f"{staging}/rejected=false"))
+    staged_rejects = set(_list_names(spark, f"{staging}/rejected=true"))
+    _mkdirs(spark, f"{root}/{REJECTED_FOLDER}")
     for feed in feeds:
-        src = f"{staging}/feed={feed}"
+        rejects = f"{root}/{REJECTED_FOLDER}/feed={feed}"
+        # A run that stopped between the two moves has left this feed's rejects complete.
+        if f"feed={feed}" in staged_rejects and not path_exists(spark, rejects):
+            move_folder(spark, f"{staging}/rejected=true/feed={feed}", rejects)
+        src = f"{staging}/rejected=false/feed={feed}"
         if f"feed={feed}" not in staged:
             _mkdirs(spark, src)
         if exact_files:
@@ -171,7 +174,7 @@ def write_feeds(
             for i in range(len(parts), n_files):
                 _touch(spark, f"{src}/part-{i:05d}-{run}-empty.txt")
         _touch(spark, f"{src}/{SUCCESS_MARKER}")
-        _rename(spark, src, f"{root}/{feed}")
+        move_folder(spark, src, f"{root}/{feed}")
     _delete_own(spark, staging)
     return feeds
 

@@ -78,6 +78,46 @@ def test_resume_writes_only_missing_feeds(spark, sf001, scratch):
     assert got == expected_lines(sf001)
 
 
+def test_export_stopped_at_any_commit_resumes_to_the_same_folders(spark, sf001, scratch, monkeypatch):
+    log, rules = read_track_log_dir(spark, sf001), BUILTIN_RULES[9:12]
+    move, moves = feed_io.move_folder, []
+
+    def content(root):
+        lines = Counter(map(tuple, feed_io.read_feed_lines(spark, root).collect()))
+        rejects = Counter(map(tuple, feed_io.read_rejects(spark, f"{root}/_rejected").collect()))
+        return lines, rejects, {name for name in os.listdir(root) if not name.startswith("_staging")}
+
+    def moving(*paths, allowed=100):
+        if len(moves) == allowed:
+            raise InterruptedError
+        moves.append(paths)
+        move(*paths)
+
+    monkeypatch.setattr(feed_io, "move_folder", moving)
+    exports.export_feeds(spark, log, f"{scratch}/whole", rules=rules)
+    expected, total = content(f"{scratch}/whole"), len(moves)
+    assert total > len(rules) and expected[1]
+    for allowed in range(total):
+        root = f"{scratch}/stopped-{allowed}"
+        moves.clear()
+        monkeypatch.setattr(feed_io, "move_folder", lambda *paths: moving(*paths, allowed=allowed))
+        with pytest.raises(InterruptedError):
+            exports.export_feeds(spark, log, root, rules=rules)
+        monkeypatch.setattr(feed_io, "move_folder", move)
+        exports.resume_feeds(spark, log, root, rules=rules)
+        assert content(root) == expected
+
+
+def test_empty_lines_spread_over_the_tasks_of_their_feed(spark, sf001):
+    lines = feed_io.feed_lines(routing.route_events(read_track_log_dir(spark, sf001)), on_error="blank")
+    dealt = feed_io.rebalance_lines(lines, [r.feed for r in BUILTIN_RULES], 3)
+    assert dealt.rdd.getNumPartitions() == 3 * len(BUILTIN_RULES)
+    tasks = dealt.select("feed", "line", F.spark_partition_id().alias("task"))
+    assert tasks.groupBy("task").agg(F.count_distinct("feed").alias("n")).where("n > 1").isEmpty()
+    most = tasks.where("line = ''").groupBy("feed").agg(F.count_distinct("task").alias("n")).agg(F.max("n")).first()[0]
+    assert most == 3
+
+
 def test_day_export_replaces_only_its_day(spark, sf001, scratch):
     log = read_track_log_dir(spark, sf001)
     table = f"{scratch}/table"
