@@ -2,19 +2,19 @@
 
 * :func:`broadcast_if_small` broadcasts a side only after checking its row count,
   and falls back to a shuffle join beyond the bound.
-* :func:`hot_key_left_join` handles a few keys that own a large share of the big
-  side (a test account, a crawler): rows of those keys join against a broadcast of
-  their few matching rows, the rest take a normal shuffle join, so no single task
-  receives a hot key's rows.
+* :func:`salted_left_join` spreads a key that owns a large share of the big side (a test
+  account, a crawler) over several tasks. It reads either side once.
 """
 
 from __future__ import annotations
 
+from typing import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_BROADCAST_ROWS = 100_000
-DEFAULT_HOT_SHARE = 0.01
+DEFAULT_SALTS = 16
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
@@ -28,36 +28,14 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return df
 
 
-def hot_keys(df: DataFrame, key: str, share: float = DEFAULT_HOT_SHARE) -> DataFrame:
-    """Keys holding at least ``share`` of ``df``'s rows; at most ``1 / share`` of them.
-
-    Counting is an aggregate with map-side combining, so a hot key costs one partial
-    count per task, not a shuffle of its rows.
-    """
-    if not 0 < share <= 1:
-        raise ValueError("share must be in (0, 1]")
-    total = df.agg(F.count(F.lit(1))).scalar()
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    return counts.where(F.col("_n") >= total * F.lit(share)).select(key)
-
-
-def hot_key_left_join(
-    big: DataFrame,
-    small: DataFrame,
-    key: str,
-    *,
-    share: float = DEFAULT_HOT_SHARE,
+def salted_left_join(
+    big: DataFrame, small: DataFrame, key: str, spread_by: Sequence[str], salts: int = DEFAULT_SALTS
 ) -> DataFrame:
-    """``big LEFT JOIN small USING (key)`` that splits off keys holding ``share`` of ``big``.
+    """``big LEFT JOIN small USING (key)`` for keys that may own a large share of ``big``.
 
-    ``small`` must have at most one row per key. There are at most ``1 / share`` hot
-    keys, so the hot keys and their rows of ``small`` are safe to broadcast.
+    ``small`` must have at most one row per key. Each of its rows is repeated for every salt,
+    and the columns ``spread_by`` of ``big`` deal a key's rows to the salts.
     """
-    hot = F.broadcast(hot_keys(big, key, share))
-    big_hot = big.join(hot, key, "left_semi")
-    big_cold = big.join(hot, key, "left_anti")
-    small_hot = F.broadcast(small.join(hot, key, "left_semi"))
-    cols = big.columns + [c for c in small.columns if c != key]
-    return big_cold.join(small, key, "left").select(*cols).unionByName(
-        big_hot.join(small_hot, key, "left").select(*cols)
-    )
+    salt = F.pmod(F.xxhash64(*spread_by), F.lit(salts)).cast("int")
+    copies = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return big.withColumn("_salt", salt).join(copies, [key, "_salt"], "left").drop("_salt")

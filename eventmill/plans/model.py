@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from eventmill.functions.calendar import local_day
 from eventmill.operators import routing
 from eventmill.operators.rules import BUILTIN_RULES, CONTACT_CHAT_CLICK, CONTACT_PHONE_CLICK
-from eventmill.plans.members import current_members
+from eventmill.plans.members import latest_members
 from eventmill.sources.tables import read_table, read_track_log_dir
 
 TRAIN_SUFFIXES = ("0", "1", "2", "3", "4", "5", "6")
@@ -37,7 +37,7 @@ def member_features(spark: SparkSession, base_dir: str) -> DataFrame:
         ((F.max("event_ts").cast("double") - F.min("event_ts")) / F.lit(86_400_000.0)).alias("span_days"),
         *per_feed,
     )
-    members = current_members(spark, base_dir).select(
+    members = latest_members(spark, base_dir).select(
         "user_id", "level", F.col("inviter_id").isNotNull().cast("double").alias("invited")
     )
     feats = members.join(activity, "user_id", "left").fillna(0)

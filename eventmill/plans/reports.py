@@ -31,6 +31,7 @@ from eventmill.operators.rules import (
 )
 from eventmill.operators.sequences import sessionize, time_bucket, with_neighbours
 from eventmill.plans.rule_sql import ROUTED_SQL, local_day_sql, rule_events_sql, strict_long_sql, tracked_with
+from eventmill.session import work_dir
 from eventmill.sources.tables import read_table, read_track_log_dir
 
 DEFAULT_SESSION_GAP_MS = 1_800_000
@@ -332,7 +333,10 @@ def home_to_contact_funnel(spark: SparkSession, base_dir: str, bucket_ms: int =
     rows are never gathered in one task.
     """
     rules = (HOME_PAGE_VIEW, LISTING_DETAIL_PAGE_VIEW, CONTACT_PHONE_CLICK, CONTACT_CHAT_CLICK)
-    t = _tracked(spark, base_dir, rules=rules).select("user_id", "event", "event_ts")
+    # The steps below read these narrow rows several times, the log only once.
+    path = work_dir(spark, "funnel")
+    _tracked(spark, base_dir, rules=rules).select("user_id", "event", "event_ts").write.parquet(path)
+    t = spark.read.parquet(path)
     home = t.where(F.col("event") == HOME_PAGE_VIEW.event)
     detail = t.where(F.col("event") == LISTING_DETAIL_PAGE_VIEW.event)
     contact = t.where(F.col("event").isin(CONTACT_PHONE_CLICK.event, CONTACT_CHAT_CLICK.event))

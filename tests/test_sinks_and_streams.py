@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from eventmill.operators import routing
 from eventmill.operators.rules import BUILTIN_RULES
-from eventmill.plans import approx, exports, rule_feeds
+from eventmill.plans import approx, exports, members, rule_feeds
 from eventmill.sources import feeds as feed_io
-from eventmill.sources.tables import MissingColumnsError, read_track_log_dir
+from eventmill.sources.tables import MissingColumnsError, read_table, read_track_log_dir
 from eventmill.streaming import jobs
 from tests.oracle import assert_same_bag, duckdb_rows
 
@@ -130,6 +130,15 @@ def test_day_export_replaces_only_its_day(spark, sf001, scratch):
     assert exports.read_day(spark, table, "2020-01-06").count() == expected
 
 
+@pytest.mark.parametrize("order", [(0, 1), (1, 0, 1, 1)])
+def test_member_state_ignores_order_and_repeats_of_batches(spark, sf001, scratch, order):
+    changes = read_table(spark, sf001, "members")
+    for part in order:
+        batch = changes.where(F.pmod(F.xxhash64("user_id", "change_id"), F.lit(2)) == part)
+        state = members.update_member_state(spark, batch, f"{scratch}/members-{len(order)}")
+    assert_same_bag(members.living_members(state), members.CURRENT_MEMBERS_SQL, sf001)
+
+
 def test_merge_is_idempotent(spark, sf001, scratch):
     log = read_track_log_dir(spark, sf001)
     target = f"{scratch}/merged"
