@@ -7,17 +7,20 @@ shared checkpoint folder and return what was written, read back from the files.
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
 from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventmill.functions.json_lines import event_json_line
 from eventmill.operators import routing
-from eventmill.operators.rules import BUILTIN_RULES, Rule
+from eventmill.operators.rules import BUILTIN_RULES, HOME_CHOOSE_CITY, HOME_PAGE_VIEW, Rule
 from eventmill.plans.rule_sql import ROUTED_SQL
-from eventmill.session import checkpoint_dir, work_dir
+from eventmill.session import work_dir
 from eventmill.sources import feeds as feed_io
-from eventmill.sources.tables import read_track_log_dir
+from eventmill.sources.tables import read_track_log_dir, read_track_log_table
 
 EVENT_SCHEMA = "event string, user_id string, event_ts bigint, attr_key string, attr_value string"
 
@@ -50,6 +53,38 @@ def export_feeds(
     )
 
 
+def export_table_feeds(
+    spark: SparkSession, table_name: str, root: str, *, n_files: int = feed_io.DEFAULT_FILES_PER_FEED
+) -> list[str]:
+    """:func:`export_feeds` of the log that the catalog knows as ``table_name``.
+
+    Fails before writing if there is no such table or it lacks a column that the rules need.
+    """
+    return export_feeds(spark, read_track_log_table(spark, table_name), root, n_files=n_files)
+
+
+def export_preview(
+    spark: SparkSession, log: DataFrame, root: str, *, n_files: int = feed_io.DEFAULT_FILES_PER_FEED
+) -> list[str]:
+    """Write all feeds for debugging: home page views and city picks unfiltered, the others as usual.
+
+    The two unfiltered feeds hold a line for every row of ``log``, with its time as text. The
+    others have an empty line for each rejected row. Fails before writing if ``root`` exists.
+    """
+    unfiltered = (HOME_PAGE_VIEW, HOME_CHOOSE_CITY)
+    preview = routing.preview_unfiltered(log, unfiltered)
+    feed = F.when(F.col("event") == HOME_PAGE_VIEW.event, HOME_PAGE_VIEW.feed).otherwise(HOME_CHOOSE_CITY.feed)
+    lines = preview.select(
+        feed.alias("feed"),
+        F.lit(False).alias("rejected"),
+        event_json_line("event", "user_id", "event_time", "attr_key", "attr_value").alias("line"),
+        F.xxhash64("user_id", "event_time", "attr_value").alias("row_hash"),
+    )
+    others = [rule for rule in BUILTIN_RULES if rule not in unfiltered]
+    lines = lines.unionByName(feed_io.feed_lines(routing.route_events(log, others), on_error="blank"))
+    return feed_io.write_feeds(spark, lines, root, n_files=n_files)
+
+
 def resume_feeds(
     spark: SparkSession,
     log: DataFrame,
@@ -92,6 +127,11 @@ def typed_feed(spark: SparkSession, root: str, rule: Rule) -> DataFrame:
     )
 
 
+def typed_feeds(spark: SparkSession, root: str, rules: Sequence[Rule] = BUILTIN_RULES) -> DataFrame:
+    """The feeds of all ``rules`` under ``root`` as flat events."""
+    return reduce(DataFrame.unionByName, (typed_feed(spark, root, rule) for rule in rules))
+
+
 # --------------------------------------------------------------------------- loading
 
 
@@ -157,16 +197,22 @@ def load_feed_lines(
 def export_day(spark: SparkSession, log: DataFrame, day: str, table: str) -> DataFrame:
     """Route the rows that arrived on ``day`` and replace that day's partitions of ``table``.
 
-    ``table`` is partitioned by ``createday`` then ``feed``. Only ``<table>/createday=<day>``
-    is rewritten (Spark's overwrite of that one folder); other days are not touched, and
-    rerunning a day gives the same table. Returns the day's new content, read back.
+    ``table`` is partitioned by ``createday`` then ``feed``. The new ``<table>/createday=<day>``
+    is complete before it takes the old one's place; the old one stays in the table under a
+    hidden name, which readers skip. Other days are not touched, and rerunning a day gives
+    the same table. Returns the day's new content, read back.
     """
     if day < "2020-01-01":
         raise ValueError("days before 2020-01-01 are outside every rule")
     routed = routing.route_events(log.where(F.col("createday") == F.lit(day)))
     events = routing.tracked_events(routed, extra=("feed",))
-    target = f"{table}/createday={day}"
-    events.write.mode("overwrite").partitionBy("feed").parquet(target)
+    target, run = f"{table}/createday={day}", uuid.uuid4().hex
+    staging = f"{table}/_staging-{run}"
+    # Few files for each feed, and several tasks for a large one.
+    events.hint("rebalance", "feed").write.partitionBy("feed").parquet(staging)
+    if feed_io.path_exists(spark, target):
+        feed_io.move_folder(spark, target, f"{table}/_replaced-{day}-{run}")
+    feed_io.move_folder(spark, staging, target)
     return read_day(spark, table, day)
 
 
@@ -190,7 +236,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, target: str) -> None:
         "track_id", "event", "_b.user_id", "_b.event_ts", "_b.attr_key", "_b.attr_value", "_b.createday"
     )
     if feed_io.path_exists(spark, target):
-        existing = spark.read.parquet(target).select("track_id", "event")
+        existing = spark.read.schema(best.schema).parquet(target).select("track_id", "event")
         best = best.join(existing, ["track_id", "event"], "left_anti")
     best.write.mode("append").parquet(target)
 
@@ -198,14 +244,15 @@ def merge_batch(spark: SparkSession, batch: DataFrame, target: str) -> None:
 def merge_days(spark: SparkSession, log: DataFrame, target: str, days: Sequence[str] | None = None) -> DataFrame:
     """Apply the log as batches of one arrival day each, ascending, merging into ``target``.
 
-    The routed events are checkpointed once (in the shared checkpoint folder) so each
-    batch reads only its day's events instead of rescanning the log.
+    The routed events are stored once, partitioned by arrival day, so each batch reads only
+    its day's files.
     """
-    checkpoint_dir(spark)
     routed = routing.tracked_events(routing.route_events(log), extra=("track_id", "createday"))
-    routed = routed.checkpoint(eager=True)
+    by_day = work_dir(spark, "events-by-day")
+    routed.hint("rebalance", "createday").write.partitionBy("createday").parquet(by_day)
+    routed = spark.read.schema(routed.schema).parquet(by_day)
     if days is None:
-        days = [r[0] for r in routed.select("createday").distinct().orderBy("createday").collect()]
+        days = (r[0] for r in routed.select("createday").distinct().orderBy("createday").toLocalIterator())
     for day in days:
         merge_batch(spark, routed.where(F.col("createday") == F.lit(day)), target)
     return spark.read.parquet(target).select(
@@ -234,6 +281,13 @@ def export_feeds_blank_on_error(spark: SparkSession, base_dir: str) -> DataFrame
     return feed_io.read_feed_lines(spark, root, written)
 
 
+def export_preview_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The debug export of all feeds, read back as lines."""
+    root = f"{work_dir(spark, 'export_preview_files')}/feeds"
+    written = export_preview(spark, _log(spark, base_dir), root)
+    return feed_io.read_feed_lines(spark, root, written)
+
+
 def write_feeds_fixed_files(spark: SparkSession, base_dir: str, n_files: int = 5) -> DataFrame:
     """Write all feeds with exactly ``n_files`` part files per folder; report files and lines per feed."""
     root = f"{work_dir(spark, 'write_feeds_fixed_files')}/feeds"

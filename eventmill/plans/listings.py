@@ -82,13 +82,13 @@ LISTING_DETAIL_RANKING_SQL = (
 
 
 def _contacts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Contact rows naming a listing: ``user_id, building_id, phone`` (1 for phone, 0 for chat)."""
+    """Contact rows naming a listing: ``user_id, event_ts, building_id, phone`` (1 for phone, 0 for chat)."""
     t = _events(spark, base_dir, (CONTACT_PHONE_CLICK, CONTACT_CHAT_CLICK), carry=("url",))
     phone = F.col("event") == F.lit(CONTACT_PHONE_CLICK.event)
     building = F.when(phone, leading_digits_id(link_token("url", "buildingId="))).otherwise(
         leading_digits_id("attr_value")
     )
-    return t.select("user_id", building.alias("building_id"), phone.cast("int").alias("phone")).where(
+    return t.select("user_id", "event_ts", building.alias("building_id"), phone.cast("int").alias("phone")).where(
         F.col("building_id").isNotNull()
     )
 
@@ -113,12 +113,12 @@ def listing_contact_leads(spark: SparkSession, base_dir: str) -> DataFrame:
 def _contact_rows_sql() -> str:
     # Phone rows need the input row's url next to the accepted event, so the rule is restated.
     phone = (
-        f"SELECT user_id, {_digits_sql(token_sql('url', 'buildingId='))} AS building_id, 1 AS phone "
+        f"SELECT user_id, ts AS event_ts, {_digits_sql(token_sql('url', 'buildingId='))} AS building_id, 1 AS phone "
         f"FROM ({KEPT_ROWS_SQL}) k WHERE event = 'WebClick' AND title = '楼盘详情' AND element_content = '电话' "
         f"AND ts IS NOT NULL AND ({token_sql('element_target_url', 'tel:')}) IS NOT NULL"
     )
     chat = (
-        f"SELECT user_id, {_digits_sql('attr_value')} AS building_id, 0 AS phone "
+        f"SELECT user_id, event_ts, {_digits_sql('attr_value')} AS building_id, 0 AS phone "
         f"FROM ({rule_events_sql('lxCustomerClick')}) c"
     )
     return f"SELECT * FROM ({phone} UNION ALL {chat}) u WHERE building_id IN (SELECT building_id FROM listings)"
@@ -159,6 +159,29 @@ LISTING_CONTACT_RATE_SQL = (
 )
 
 
+def contact_latency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Time from a user's first detail view of an existing listing to their first contact from then on.
+
+    Views shrink to one row per (user, listing) before they meet the contacts. A latency
+    beyond 64 bits, which only broken client clocks give, is NULL.
+    """
+    pair = ["user_id", "building_id"]
+    first_views = listing_views(spark, base_dir).groupBy(*pair).agg(F.min("event_ts").alias("first_view_ts"))
+    first_views = first_views.join(_listings(spark, base_dir), "building_id", "left_semi")
+    later = _contacts(spark, base_dir).join(first_views, pair).where("event_ts >= first_view_ts")
+    firsts = later.groupBy(*pair, "first_view_ts").agg(F.min("event_ts").alias("first_contact_ts"))
+    return firsts.withColumn("latency_ms", F.try_subtract("first_contact_ts", "first_view_ts"))
+
+
+CONTACT_LATENCY_SQL = (
+    f"WITH v AS (SELECT user_id, {_digits_sql('attr_value')} AS building_id, min(event_ts) AS first_view_ts "
+    f"FROM ({rule_events_sql('lpDetailPageView')}) e GROUP BY 1, 2), "
+    f"f AS (SELECT user_id, building_id, first_view_ts, min(event_ts) AS first_contact_ts "
+    f"FROM v JOIN ({_contact_rows_sql()}) c USING (user_id, building_id) WHERE event_ts >= first_view_ts GROUP BY 1, 2, 3) "
+    "SELECT *, TRY_CAST(first_contact_ts::HUGEINT - first_view_ts::HUGEINT AS BIGINT) AS latency_ms FROM f"
+)
+
+
 def news_article_popularity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Views and distinct readers per existing article, from article page views."""
     t = _events(spark, base_dir, (NEWS_BANNER_CLICK,))

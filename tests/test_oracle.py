@@ -53,6 +53,7 @@ CASES = [
     (listings, "listing_detail_ranking"),
     (listings, "listing_contact_leads"),
     (listings, "listing_contact_rate"),
+    (listings, "contact_latency"),
     (listings, "news_article_popularity"),
     (listings, "poster_views_by_listing"),
     (listings, "listing_views_by_city_tier"),

@@ -7,6 +7,7 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from eventmill.operators import routing
@@ -118,6 +119,43 @@ def test_empty_lines_spread_over_the_tasks_of_their_feed(spark, sf001):
     assert most == 3
 
 
+def test_preview_export_holds_every_row_of_its_two_feeds(spark, odd, scratch):
+    log = read_track_log_dir(spark, odd)
+    written = exports.export_preview(spark, log, f"{scratch}/preview", n_files=3)
+    assert max(feed_io.file_counts(spark, f"{scratch}/preview", written).values()) <= 3
+    lines = feed_io.read_feed_lines(spark, f"{scratch}/preview", written).collect()
+    unfiltered = {"syPageView", "syChooseCity"}
+
+    def text(record):
+        return json.dumps(record, sort_keys=True)
+
+    expected = Counter()
+    for event, user, time, key, value in duckdb_rows(rule_feeds.PREVIEW_UNFILTERED_SQL, odd)[1]:
+        record = {k: v for k, v in (("event", event), ("userId", user), ("timestamp", time)) if v is not None}
+        if key is not None:
+            record["attrs"] = {} if value is None else {key: value}
+        expected[text(record)] += 1
+    assert Counter(text(json.loads(r.line)) for r in lines if r.feed in unfiltered) == expected
+    exports.export_feeds(spark, log, f"{scratch}/usual", on_error="blank")
+    usual = feed_io.read_feed_lines(spark, f"{scratch}/usual").collect()
+    assert Counter(r for r in lines if r.feed not in unfiltered) == Counter(r for r in usual if r.feed not in unfiltered)
+    with pytest.raises(feed_io.OutputExistsError):
+        exports.export_preview(spark, log, f"{scratch}/preview")
+
+
+def test_log_is_exported_from_a_catalog_table(spark, odd, scratch):
+    log = read_track_log_dir(spark, odd)
+    log.select(*reversed(log.columns), F.lit(1).alias("further")).createOrReplaceTempView("log_by_name")
+    exports.export_table_feeds(spark, "log_by_name", f"{scratch}/feeds")
+    assert_same_bag(exports.typed_feeds(spark, f"{scratch}/feeds"), rule_feeds.ROUTE_ALL_EVENTS_SQL, odd)
+    log.drop("title").createOrReplaceTempView("log_without_title")
+    with pytest.raises(MissingColumnsError):
+        exports.export_table_feeds(spark, "log_without_title", f"{scratch}/none")
+    with pytest.raises(AnalysisException):
+        exports.export_table_feeds(spark, "no_such_log", f"{scratch}/none")
+    assert not os.path.exists(f"{scratch}/none")
+
+
 def test_day_export_replaces_only_its_day(spark, sf001, scratch):
     log = read_track_log_dir(spark, sf001)
     table = f"{scratch}/table"
