@@ -58,7 +58,8 @@ def member_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # Purchase intent shows in contacts with sales and in listing detail views, as counts
-# and as shares of a member's activity; the other feeds add noise on held-out users.
+# and as shares of a member's activity. Cross-validated on training users, larger sets of
+# features score no better than by chance.
 MODEL_FEATURES = (
     "n_contacts",
     "n_lxPhoneClick",
