@@ -22,6 +22,8 @@ from tokenizers import Tokenizer
 from eventmill.llm.common import in_parts, read_table
 
 _WORD_START = re.compile(r"(?= \S)")
+#: How a piece begins that no text may be cut before: its space belongs to a run of white space.
+_NO_WORD_START = re.compile(r" (?!\S)")
 _ID = np.dtype("<u4")
 
 
@@ -64,7 +66,7 @@ class TextEncoder:
             found = list(map(known, own))
             if None in found:
                 new = _missing(own, found)
-                if any(len(w) == 1 or w[1].isspace() for w in new if w[:1] == " "):
+                if any(map(_NO_WORD_START.match, new)):
                     own = _WORD_START.split(text)
                     found = list(map(known, own))
                     new = _missing(own, found)
@@ -96,7 +98,8 @@ class TextEncoder:
             for word, end in zip(some, ends, strict=True):
                 unseen[word] = raw[start * width : end * width]
                 start = end + 1
-        self.words.update((w, v) for w, v in unseen.items() if len(w) <= self.CACHED_CHARS)
+        # `encode` trusts a cut at every space if all pieces are kept ones, so only words may be kept.
+        self.words.update((w, v) for w, v in unseen.items() if len(w) <= self.CACHED_CHARS and not _NO_WORD_START.match(w))
 
     def _whole(self, text: str) -> bytes:
         encoded = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0]

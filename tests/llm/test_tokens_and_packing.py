@@ -50,6 +50,13 @@ def test_cached_words_give_the_library_ids(tokenizer_path, library):
             assert np.frombuffer(ids, "<u4").tolist() == library(text), text
 
 
+@pytest.mark.parametrize("first,then", [(" \u00a0 b", "a \u00a0 \u00a0 b"), (" ", "a    b"), (" \u00a0b", "a  \u00a0b")])
+def test_white_space_read_before_changes_no_ids(tokenizer_path, library, first, then):
+    encoder = TextEncoder(tokenizer_path)
+    encoder.encode(["a", " b", first])
+    assert np.frombuffer(encoder.encode([then])[0], "<u4").tolist() == library(then)
+
+
 @pytest.mark.parametrize("chunk,overlap", [(40, 8), (64, 2), (200, 32)])
 def test_spliced_chunks_count_like_the_whole_text(tokenizer_path, library, chunk, overlap):
     rng = random.Random(chunk)
