@@ -20,6 +20,12 @@ NEEDS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 KINDS = tuple(PATTERNS)
 #: A word with a digit or an @ may be an identifier.
 CANDIDATE = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
+#: Digit groups that directly follow a word which ends like a number, up to a number's 19 digits.
+FOLLOWING = r"""(?=((?:(?<=[0-9)/-])\x20{1,3}[0-9(][0-9()./-]{0,23}+(?=[,;:!?"'\]>}]{0,3}(?:\s|$))){0,18}+))"""
+#: The longest start of a word and its digit groups that has at most 19 digits and cuts no group.
+WHOLE_NUMBER = r"""^(?:[^0-9]*+[0-9]){1,19}\)?(?=[.,;:!?"'\]>}]{0,3}(?:\s|$))"""
+#: Kinds whose digits may stand in groups.
+GROUPED = ("card", "phone")
 #: The two words before a place, and how far back they are looked for.
 CONTEXT, CONTEXT_CHARS = r"(\S+\s+\S+)\s*$", 80
 
@@ -57,7 +63,7 @@ def running_sums(numbers: Column) -> Column:
 def _matches(df: DataFrame, name: str, pattern: str, needs: str) -> DataFrame:
     """Adds array ``name`` of (text, before, start, end) for the matches of ``pattern`` in column text.
 
-    ``before`` is the end of the text between the match and the one before it. Offsets are
+    ``before`` is the end of the text before the match, other matches included. Offsets are
     summed from the lengths of the matches and of what lies between them.
     """
     found = F.regexp_extract_all("text", F.lit(pattern), F.lit(0))
@@ -68,16 +74,24 @@ def _matches(df: DataFrame, name: str, pattern: str, needs: str) -> DataFrame:
     df = df.withColumn("gaps", gaps)
     lengths = F.zip_with(name, F.slice("gaps", F.lit(1), F.size(name)), lambda m, gap: F.length(m) + F.length(gap))
     df = df.withColumn("steps", running_sums(lengths))
+    # A match with the gap before it has two characters or more, so this many of them fill ``before``.
+    most = CONTEXT_CHARS // 2
+    pieces = F.zip_with(name, F.slice("gaps", F.lit(1), F.size(name)), lambda m, gap: F.right(F.concat(gap, m), F.lit(CONTEXT_CHARS)))
+    df = df.withColumn("pieces", pieces)
+
+    def earlier(i: Column) -> Column:
+        return F.array_join(F.slice("pieces", F.greatest(i - most, F.lit(0)) + 1, F.least(i, F.lit(most))), "")
+
     spans = F.transform(
         name,
         lambda m, i: F.struct(
             m.alias("text"),
-            F.right(F.get("gaps", i), F.lit(CONTEXT_CHARS)).alias("before"),
+            F.right(F.concat(earlier(i), F.right(F.get("gaps", i), F.lit(CONTEXT_CHARS))), F.lit(CONTEXT_CHARS)).alias("before"),
             (F.get("steps", i) + F.length(F.get("gaps", i))).alias("start"),
             (F.get("steps", i) + F.length(F.get("gaps", i)) + F.length(m)).alias("end"),
         ),
     )
-    return df.withColumn(name, spans).drop("gaps", "steps")
+    return df.withColumn(name, spans).drop("gaps", "steps", "pieces")
 
 
 def _context(before: Column) -> Column:
@@ -89,14 +103,23 @@ def scan(docs: DataFrame) -> DataFrame:
     """Each text's spans of the known formats, and its other words that look like identifiers.
 
     Returns ``doc_id``, ``text_hash``, ``base`` and ``others``: arrays of (no, kind, start,
-    end, context, word); ``no`` numbers the kinds, and the others have neither it nor a kind.
+    end, context, word); ``no`` numbers the kinds. The others have neither it nor a kind, but
+    ``number_end``: where the word ends together with the digit groups that directly follow it.
     """
     df = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     for kind, pattern in PATTERNS.items():
         df = _matches(df, kind, pattern, NEEDS[kind])
     df = _matches(df, "others", CANDIDATE, "")
+    following = F.regexp_extract_all(F.col("text"), F.lit(CANDIDATE + FOLLOWING), F.lit(1))
+    df = df.withColumn("others", F.zip_with("others", following, lambda o, groups: o.withField("following", groups)))
+
+    def number_end(other: Column) -> Column:
+        next_seed = F.array_min(F.transform(F.filter("base", lambda b: b["start"] >= other["end"]), lambda b: b["start"]))
+        groups = F.when(next_seed.isNull(), other["following"]).otherwise(F.left(other["following"], next_seed - other["end"]))
+        whole = F.regexp_extract(F.concat(other["text"], groups), WHOLE_NUMBER, 0)
+        return F.when(other["following"] == "", other["end"]).otherwise(F.greatest(other["end"], other["start"] + F.length(whole)))
 
-    def spans(column: str, no: int | None, kind: str | None) -> Column:
+    def spans(column: str, no: int | None, kind: str | None, *more) -> Column:
         return F.transform(
             column,
             lambda m: F.struct(
@@ -106,6 +129,7 @@ def scan(docs: DataFrame) -> DataFrame:
                 m["end"].alias("end"),
                 _context(m["before"]).alias("context"),
                 F.lower(m["text"]).alias("word"),
+                *(field(m).alias(field.__name__) for field in more),
             ),
         )
 
@@ -116,7 +140,7 @@ def scan(docs: DataFrame) -> DataFrame:
     df = df.withColumn("base", F.concat(*(spans(k, no, k) for no, k in enumerate(KINDS))))
     free = F.filter("others", lambda o: ~F.exists("base", lambda b: (b["start"] < o["end"]) & (o["start"] < b["end"])))
     df = df.withColumn("others", free)
-    return df.select("doc_id", F.xxhash64("text").alias("text_hash"), "base", spans("others", None, None).alias("others"))
+    return df.select("doc_id", F.xxhash64("text").alias("text_hash"), "base", spans("others", None, None, number_end).alias("others"))
 
 
 def score_patterns(
@@ -155,14 +179,16 @@ def find_personal_data(docs: DataFrame, **scoring) -> DataFrame:
     Matches of the known formats are the seeds. The two words before a seed form a pattern;
     patterns that mostly precede one kind (see :func:`score_patterns`) mark further words in
     the same position as that kind, such as numbers in a format of their own. Those words have a
-    digit or an @ and overlap no seed.
+    digit or an @ and overlap no seed. A card or phone number found so includes the digit groups
+    that directly follow.
 
     Returns one row for each row of ``docs`` (doc_id, text): ``doc_id``, ``base`` (spans of
     the formats) and ``spans`` (all), arrays of (no, kind, start, end, ...) by kind and
     start, in code points. A null text counts as empty. Other columns are ignored.
     """
     found = stored(scan(docs), "personal-data")
-    seen = found.select(F.explode(F.concat("base", "others")).alias("s")).select("s.context", "s.kind", "s.word")
+    words = (F.transform(c, lambda s: F.struct(s["context"], s["kind"], s["word"])) for c in ("base", "others"))
+    seen = found.select(F.explode(F.concat(*words)).alias("s")).select("s.context", "s.kind", "s.word")
     edges = stored(seen.where("context != ''").distinct(), "contexts")
     patterns = score_patterns(edges, **scoring)
     others = found.select("doc_id", "text_hash", F.explode("others").alias("s"))
@@ -172,12 +198,18 @@ def find_personal_data(docs: DataFrame, **scoring) -> DataFrame:
         F.struct(
             (F.array_position(F.array(*map(F.lit, KINDS)), patterns["kind"]) - 1).cast("int").alias("no"),
             patterns["kind"].alias("kind"),
-            *(F.col(f"s.{c}").alias(c) for c in ("start", "end", "context", "word")),
+            F.col("s.start").alias("start"),
+            F.when(patterns["kind"].isin(*GROUPED), F.col("s.number_end")).otherwise(F.col("s.end")).alias("end"),
+            F.col("s.context").alias("context"),
+            F.col("s.word").alias("word"),
         ).alias("span"),
     )
     # Rows that repeat a document find the same spans, which the set holds once.
     added = added.groupBy(F.col("doc_id").alias("owner"), F.col("text_hash").alias("owner_hash"))
     added = added.agg(F.collect_set("span").alias("added"))
+    # A group of a longer number is no number of its own.
+    whole = F.filter("added", lambda s: ~F.exists("added", lambda a: (a["start"] < s["start"]) & (s["end"] <= a["end"])))
+    added = added.withColumn("added", whole)
     same = F.col("doc_id").eqNullSafe(F.col("owner")) & (F.col("text_hash") == F.col("owner_hash"))
     spans = F.array_sort(F.concat("base", F.coalesce("added", F.array())))
     return found.join(added, same, "left").select("doc_id", "base", spans.alias("spans"))

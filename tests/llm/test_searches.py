@@ -74,6 +74,24 @@ def test_contexts_reveal_identifiers_of_unknown_format(make_docs):
     assert all(len(found[i].spans) == 1 for i in range(40))
 
 
+def test_contexts_reach_over_other_numbers(make_docs):
+    # Made-up notes with made-up phone numbers.
+    rows = [(i, f"note {i}. Please phone number: +1 555 000 {1000 + i} today") for i in range(40)]
+    rows += [(100 + i, f"from line {i % 9} phone +1 555 000 {2000 + i} today") for i in range(40)]
+    odd = {
+        200: ("see line 2 phone 555-0199 today", ["555-0199"]),
+        201: ("phone number: 030 1234 5678, 12 people", ["030 1234 5678"]),
+        202: ("phone number: 030 1234 5pm or 10.0.0.1", ["030 1234", "10.0.0.1"]),
+        203: ("phone number: 030 10.0.0.1 22", ["030", "10.0.0.1"]),
+        204: ("phone number: 0301, 22 people", ["0301,"]),
+        205: ("phone number: 0301 " + "1234567 " * 40, ["0301 1234567 1234567"]),
+        206: ("a1 " * 100 + "5 phone 555-0199", ["555-0199"]),
+    }
+    docs = make_docs(rows + [(i, text) for i, (text, _) in odd.items()])
+    found = {r.doc_id: sorted((s.start, s.end) for s in r.spans) for r in find_personal_data(docs).collect()}
+    assert {i: [text[a:b] for a, b in found[i]] for i, (text, _) in odd.items()} == {i: want for i, (_, want) in odd.items()}
+
+
 @pytest.fixture(scope="module")
 def documents(spark, sf01):
     return dict(spark.read.parquet(f"{sf01}/documents.parquet").select("doc_id", "text").collect())
