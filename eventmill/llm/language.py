@@ -42,10 +42,17 @@ def has_letter(text: str | None) -> bool:
 
 @dataclass
 class LanguageModel:
-    """Sparse weights for each n-gram bucket and language, and the temperature of the scores."""
+    """Weights for n-gram buckets and languages, and the temperature of the scores.
+
+    Only pairs of a bucket and a language that occur together in training have a weight, so
+    memory follows the n-grams seen. Those of bucket ``b`` are at ``starts[b]`` to
+    ``starts[b + 1]`` of ``weights``, and ``kinds`` holds the number of each one's language.
+    """
 
     languages: list[str]
     idf: np.ndarray
+    starts: np.ndarray = field(default=None)
+    kinds: np.ndarray = field(default=None)
     weights: np.ndarray = field(default=None)
     bias: np.ndarray = field(default=None)
     temperature: float = 1.0
@@ -57,8 +64,15 @@ class LanguageModel:
         values = (1 + np.log(counts[at])) * self.idf[at]
         return at, values / max(np.linalg.norm(values), 1e-12)
 
+    def _pairs(self, at: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the weights of the buckets ``at`` are, and the value that each is multiplied by."""
+        first, sizes = self.starts[at], self.starts[at + 1] - self.starts[at]
+        places = np.arange(sizes.sum()) + np.repeat(first - (np.cumsum(sizes) - sizes), sizes)
+        return places, np.repeat(values, sizes)
+
     def logits(self, at: np.ndarray, values: np.ndarray) -> np.ndarray:
-        return values @ self.weights[at] + self.bias
+        places, x = self._pairs(at, values)
+        return np.bincount(self.kinds[places], x * self.weights[places], len(self.languages)) + self.bias
 
     def predict(self, text: str | None) -> tuple[str, float]:
         if not self.languages or not has_letter(text):
@@ -70,28 +84,36 @@ class LanguageModel:
     def fit(self, rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, passes=2, alpha=2.0, beta=1.0, l1=0.02, l2=0.002):
         """Follow-the-regularised-leader with per-coordinate rates and an elastic-net penalty.
 
-        Every fifth row is left out and sets the temperature.
+        Every fifth row is left out and sets the temperature, but no language's only row.
         """
         kinds = len(self.languages)
-        z, n = np.zeros((FEATURES + 1, kinds)), np.zeros((FEATURES + 1, kinds))  # the last row is the bias
+        seen = [np.unique(np.concatenate([rows[i][0] for i in own]).astype(np.int64)) * kinds + labels[own[0]] for own in _by_label(labels)]
+        pairs = np.sort(np.concatenate(seen))
+        self.starts = np.searchsorted(pairs, np.arange(FEATURES + 1) * kinds)
+        self.kinds = (pairs % kinds).astype(np.int32)
+        z, n = np.zeros(len(pairs)), np.zeros(len(pairs))
+        bias_z, bias_n = np.zeros(kinds), np.zeros(kinds)
 
         def weights(z, n):
             return np.where(np.abs(z) <= l1, 0, (np.sign(z) * l1 - z) / ((beta + np.sqrt(n)) / alpha + l2))
 
+        def step(z, n, w, gradient):
+            more = n + gradient**2
+            return z + gradient - (np.sqrt(more) - np.sqrt(n)) / alpha * w, more
+
         order = np.random.default_rng(3).permutation(len(rows))
-        for row in np.tile(order[order % 5 > 0], passes):
-            at, x = np.append(rows[row][0], FEATURES), np.append(rows[row][1], 1.0)
-            own_z, own_n = z[at], n[at]
-            w = weights(own_z, own_n)
-            error = softmax(x @ w)
+        held = order % 5 == 0
+        held[np.unique(labels[order], return_index=True)[1]] = False
+        for row in np.tile(order[~held], passes):
+            places, x = self._pairs(*rows[row])
+            own = self.kinds[places]
+            w, bias = weights(z[places], n[places]), weights(bias_z, bias_n)
+            error = softmax(np.bincount(own, x * w, kinds) + bias)
             error[labels[row]] -= 1
-            gradient = x[:, None] * error
-            more = own_n + gradient**2
-            z[at] = own_z + gradient - (np.sqrt(more) - np.sqrt(own_n)) / alpha * w
-            n[at] = more
-        found = weights(z, n)
-        self.weights, self.bias = found[:-1].astype(np.float32), found[-1]
-        self._calibrate([(self.logits(*rows[i]), labels[i]) for i in order[order % 5 == 0]])
+            z[places], n[places] = step(z[places], n[places], w, x * error[own])
+            bias_z, bias_n = step(bias_z, bias_n, bias, error)
+        self.weights, self.bias = weights(z, n).astype(np.float32), weights(bias_z, bias_n)
+        self._calibrate([(self.logits(*rows[i]), labels[i]) for i in order[held]])
         return self
 
     def _calibrate(self, held: list[tuple[np.ndarray, int]]) -> None:
@@ -102,6 +124,12 @@ class LanguageModel:
             self.temperature = float(grid[int(np.argmin(loss))])
 
 
+def _by_label(labels: np.ndarray) -> list[np.ndarray]:
+    """The row numbers of each label that occurs."""
+    order = np.argsort(labels, kind="stable")
+    return np.split(order, np.flatnonzero(np.diff(labels[order])) + 1)
+
+
 def softmax(x: np.ndarray) -> np.ndarray:
     e = np.exp(x - x.max())
     return e / e.sum()
@@ -131,23 +159,24 @@ def document_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
     return frequencies[:-1], int(frequencies[-1])
 
 
-def train_language_model(labelled: DataFrame, sample: int = 4_000, most_languages: int = 200) -> LanguageModel:
+def train_language_model(labelled: DataFrame, sample: int = 4_000, least: int = 10) -> LanguageModel:
     """A model of the languages in ``labelled`` (doc_id, text, lang).
 
-    The inverse document frequencies come from all rows. The weights are fitted on at most
-    ``sample`` documents, about as many of each language, for the ``most_languages`` most frequent ones;
-    the ids alone choose them.
+    The inverse document frequencies come from all rows. The weights are fitted on about
+    ``sample`` documents, as many of each language, or on more if that is under ``least`` of
+    each. The ids alone choose them, and at least one of every language is among them.
     """
     labelled = labelled.where("text is not null and lang is not null")
-    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most_languages).toPandas()
+    place = F.xxhash64(F.col("doc_id")) / 2.0**64 + 0.5
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("count"), F.min(place).alias("first")).toPandas()
     frequencies, rows = document_frequencies(labelled)
     model = LanguageModel(sorted(sizes["lang"]), np.log((1 + rows) / (1 + frequencies)) + 1)
     if not model.languages:
         return model
-    rates = pd.DataFrame({"lang": sizes["lang"], "rate": 0.95 * sample / len(sizes) / sizes["count"]})
-    place = (F.xxhash64(F.col("doc_id")) / 2.0**64 + 0.5).alias("place")
+    rate = max(0.95 * sample / len(sizes), least) / sizes["count"]
+    rates = pd.DataFrame({"lang": sizes["lang"], "rate": np.maximum(rate, sizes["first"])})
     # One row for each language.
-    chosen = labelled.select("text", "lang", place).join(
+    chosen = labelled.select("text", "lang", place.alias("place")).join(
         F.broadcast(labelled.sparkSession.createDataFrame(rates, "lang string, rate double")), "lang"
     )
 
@@ -158,11 +187,12 @@ def train_language_model(labelled: DataFrame, sample: int = 4_000, most_language
                 {"place": pdf["place"], "lang": pdf["lang"], "at": [a for a, _ in found], "x": [x for _, x in found]}
             )
 
-    chosen = chosen.where("place < rate").select("place", "lang", "text")
+    chosen = chosen.where("place <= rate").select("place", "lang", "text")
     fitted = chosen.mapInPandas(features, "place double, lang string, at array<int>, x array<float>")
-    fitted = fitted.orderBy("place").limit(sample).toPandas()
+    fitted = fitted.toPandas().sort_values("place", kind="stable")
     number = {lang: i for i, lang in enumerate(model.languages)}
-    return model.fit(list(zip(fitted["at"], fitted["x"])), fitted["lang"].map(number).to_numpy())
+    rows = [(np.array(at, dtype=np.int32), np.array(x, dtype=np.float32)) for at, x in zip(fitted["at"], fitted["x"])]
+    return model.fit(rows, fitted["lang"].map(number).to_numpy())
 
 
 def predicted(model: LanguageModel, text: str = "text") -> Column:

@@ -170,6 +170,18 @@ def test_languages_of_odd_texts(make_docs):
     assert identify_languages(make_docs([])).count() == 0
 
 
+def test_every_language_is_learned(make_docs):
+    # Made-up languages, each with letters of its own; the last has a single document.
+    def text(k):
+        return " ".join(chr(0x4E00 + 20 * k + i % 20) * 2 for i in range(40))
+
+    rows = [(1000 * k + i, text(k), f"l{k:03}", "a") for k in range(230) for i in range(12 if k < 229 else 1)]
+    rows[-1] = (next(i for i in range(10**6, 10**7) if zlib.crc32(str(i).encode()) % 5), *rows[-1][1:])
+    got = identify_languages(make_docs(rows)).collect()
+    known = {r[0]: r[2] for r in rows}
+    assert [r.doc_id for r in got if r.lang_pred != known[r.doc_id]] == []
+
+
 def exact_neighbours(vectors, every, k):
     ids, matrix = np.array(sorted(vectors)), np.array([vectors[i] for i in sorted(vectors)], dtype=float)
     matrix /= np.linalg.norm(matrix, axis=1)[:, None]
