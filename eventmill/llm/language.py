@@ -224,11 +224,16 @@ def identify_languages(docs: DataFrame) -> DataFrame:
 def keep_identified(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose text is in some language: those that aren't ``und``.
 
-    Without any labelled document nothing can be told apart, and all rows stay.
+    Without any labelled document languages can't be told apart, and every text with a letter stays.
     """
     model = train_language_model(docs.where(fold() != 0))
     if not model.languages:
-        return docs
+
+        @F.arrow_udf("boolean")
+        def lettered(texts: pa.Array) -> pa.Array:
+            return pa.array([has_letter(t.as_py()) for t in texts], pa.bool_())
+
+        return docs.where(lettered(F.col("text")))
     found = free_name(docs, "found")
     return docs.withColumn(found, predicted(model)).where(F.col(found)["lang"] != UNDETERMINED).select(docs.columns)
 

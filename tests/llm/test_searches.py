@@ -170,6 +170,11 @@ def test_languages_of_odd_texts(make_docs):
     assert identify_languages(make_docs([])).count() == 0
 
 
+def test_texts_without_letters_go_without_labels_too(make_docs):
+    docs = make_docs([(1, "some text", None, None), (2, None, None, None), (3, "12 34", None, None), (4, "", None, None)])
+    assert [r.doc_id for r in keep_identified(docs).collect()] == [1]
+
+
 def test_every_language_is_learned(make_docs):
     # Made-up languages, each with letters of its own; the last has a single document.
     def text(k):
