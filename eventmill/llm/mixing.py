@@ -13,7 +13,7 @@ from eventmill.llm.sharding import running_totals
 WORD = r"[^\x20\x09-\x0D]+"
 #: Weights of the sources in code-point order, repeating.
 WEIGHTS = (5, 2, 1)
-#: Words of a block. A source's share is met to within about half a block.
+#: Words of a block.
 BLOCK = 128
 #: Blocks that an output shard has on average.
 SHARD_BLOCKS = 8_192
@@ -45,29 +45,58 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share:
     return ranked.withColumn("target", F.least("cap", F.col("weight") * level)).drop("weight", "cap", "level")
 
 
-def permuted(index: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.ndarray:
+def permuted(index: np.ndarray, size: np.ndarray, key: np.ndarray, inverse: bool = False) -> np.ndarray:
     """Each ``index`` below ``size`` mapped to another one; for equal size and key no two to the same.
 
     A four-round Feistel network permutes the numbers up to the next power of four; what
-    lands at or above ``size`` goes through it again.
+    lands at or above ``size`` goes through it again. ``inverse`` maps back.
     """
     half = np.maximum(1, (np.ceil(np.log2(np.maximum(size, 2).astype(float))).astype(np.uint64) + np.uint64(1)) // np.uint64(2))
     mask = (np.uint64(1) << half) - np.uint64(1)
     value, todo = index.astype(np.uint64), np.ones(len(index), dtype=bool)
     while todo.any():
         v, h, m, k = value[todo], half[todo], mask[todo], key[todo].astype(np.uint64)
-        left, right = v >> h, v & m
-        for turn in range(1, 5):
+        left, right = (v & m, v >> h) if inverse else (v >> h, v & m)
+        for turn in range(4, 0, -1) if inverse else range(1, 5):
             mixed = (right + k + np.uint64(turn)) * np.uint64(0x9E3779B97F4A7C15)
             mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
             left, right = right, left ^ ((mixed >> np.uint64(32)) & m)
-        value[todo] = (left << h) | right
+        value[todo] = (right << h) | left if inverse else (left << h) | right
         todo = value >= size.astype(np.uint64)
     return value.astype(np.int64)
 
 
-def _slots(sources: DataFrame, seed: int) -> DataFrame:
-    """The mix as slots: shard, source_no, and the block of the source that each slot holds.
+def _keys(seed: int, source_no: pd.Series, turn: np.ndarray) -> np.ndarray:
+    """The key of the permutation for each source and pass over it."""
+    return (seed * 1_000_003 + source_no.to_numpy().astype(np.int64)) * 64 + turn
+
+
+def _with_slots(targets: DataFrame, seed: int, block: int) -> DataFrame:
+    """Adds each source's ``blocks``, its ``slots`` and ``last_words``, how many words the last slot takes.
+
+    All blocks are full but a source's last one, so where the permutation puts that one in the
+    final pass tells how many slots reach the target.
+    """
+
+    @F.pandas_udf("long")
+    def place_of_short(blocks: pd.Series, source_no: pd.Series, turn: pd.Series) -> pd.Series:
+        size = np.maximum(blocks.to_numpy(), 1)
+        return pd.Series(permuted(size - 1, size, _keys(seed, source_no, turn.to_numpy()), inverse=True))
+
+    size, wanted = F.greatest("source_size", F.lit(1)), F.round("target").cast("long")
+    df = targets.withColumns({"blocks": F.ceil(F.col("source_size") / block), "rest": wanted % size})
+    df = df.withColumn("turn", ((wanted - F.col("rest")) / size).cast("long"))
+    df = df.withColumn("short", place_of_short("blocks", "source_no", "turn"))
+    lacking, full = F.col("blocks") * block - F.col("source_size"), F.ceil(F.col("rest") / block)
+    df = df.withColumn("final", F.when(F.col("short") < full, F.ceil((F.col("rest") + lacking) / block)).otherwise(full))
+    before = (F.col("final") - 1) * block - F.when(F.col("short") < F.col("final") - 1, lacking).otherwise(0)
+    last_words = F.when(F.col("rest") > 0, F.col("rest") - before).otherwise(block).cast("long")
+    df = df.withColumns({"slots": F.col("turn") * F.col("blocks") + F.col("final"), "last_words": last_words})
+    return df.drop("rest", "turn", "short", "final")
+
+
+def _slots(sources: DataFrame, seed: int, block: int) -> DataFrame:
+    """The mix as slots: shard, source_no, the block of the source that each slot holds, and its ``room`` in words.
 
     Each source's slots fall on the shards by a multinomial draw. A shard's counts by source
     are so multinomial too, while each source has exactly its number of slots.
@@ -85,22 +114,24 @@ def _slots(sources: DataFrame, seed: int) -> DataFrame:
                         "shard": used,
                         "first": (np.cumsum(counts) - counts)[used],
                         "n": counts[used],
+                        "last": row.slots - 1,
+                        "last_words": row.last_words,
                     }
                 )
 
     @F.pandas_udf("long")
     def pick(slot: pd.Series, blocks: pd.Series, source_no: pd.Series) -> pd.Series:
         turn, place = np.divmod(slot.to_numpy(), blocks.to_numpy())
-        key = (seed * 1_000_003 + source_no.to_numpy().astype(np.int64)) * 64 + turn
-        return pd.Series(permuted(place, blocks.to_numpy(), key))
+        return pd.Series(permuted(place, blocks.to_numpy(), _keys(seed, source_no, turn)))
 
     shards = F.ceil(F.sum("slots").over(Window.partitionBy()) / SHARD_BLOCKS)
-    drawn = sources.where("slots > 0").select("source_no", "blocks", "slots", shards.alias("shards"))
-    counts = drawn.mapInPandas(draw, "source_no int, blocks long, shard long, first long, n long")
+    drawn = sources.where("slots > 0").select("source_no", "blocks", "slots", "last_words", shards.alias("shards"))
+    counts = drawn.mapInPandas(draw, "source_no int, blocks long, shard long, first long, n long, last long, last_words long")
     slots = counts.repartition("source_no", "shard").select(
-        "source_no", "blocks", "shard", F.explode(F.sequence("first", F.col("first") + F.col("n") - 1)).alias("slot")
+        "source_no", "blocks", "shard", "last", "last_words", F.explode(F.sequence("first", F.col("first") + F.col("n") - 1)).alias("slot")
     )
-    return slots.select("source_no", "shard", "slot", pick("slot", "blocks", "source_no").alias("block"))
+    room = F.when(F.col("slot") == F.col("last"), F.col("last_words")).otherwise(block)
+    return slots.select("source_no", "shard", "slot", pick("slot", "blocks", "source_no").alias("block"), room.alias("room"))
 
 
 def mix_sources(docs: DataFrame, seed: int = 17, block: int = BLOCK) -> tuple[DataFrame, DataFrame]:
@@ -109,7 +140,7 @@ def mix_sources(docs: DataFrame, seed: int = 17, block: int = BLOCK) -> tuple[Da
     Each source's words, in doc_id order, are cut into blocks of ``block`` words. The slots of
     the mix are dealt to output shards and mapped to blocks by a pseudorandom permutation for
     each source and pass over it, so a block comes again only after all others of its source,
-    and none more than twice.
+    and none more than twice. A source's last slot takes only the words still missing to its target.
 
     Returns two tables. The first has a row for each row of ``docs``: ``row_hash`` (of all
     its columns), ``doc_id``, ``size`` (words), ``source_size``, ``target``, ``source_no`` and
@@ -126,9 +157,7 @@ def mix_sources(docs: DataFrame, seed: int = 17, block: int = BLOCK) -> tuple[Da
     )
     rows = stored(rows, "sizes")
     targets = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")))
-    blocks = F.ceil(F.col("source_size") / block)
-    wanted = F.round(F.col("target") * blocks / F.greatest("source_size", F.lit(1))).cast("long")
-    targets = stored(targets.withColumns({"blocks": blocks, "slots": wanted}), "targets")
+    targets = stored(_with_slots(targets, seed, block), "targets")
     numbered = rows.join(targets.select("source", "source_no", "source_size", "target"), rows["source"].eqNullSafe(targets["source"]))
     placed = running_totals(numbered.drop("source"), ["doc_id", "row_hash"], ["size"], by=("source_no",)).drop("size_total")
 
@@ -141,9 +170,15 @@ def mix_sources(docs: DataFrame, seed: int = 17, block: int = BLOCK) -> tuple[Da
     )
     first = F.greatest(F.col("block") * block, start)
     pieces = pieces.withColumns(
-        {"first_word": first - start, "words": F.least((F.col("block") + 1) * block, end) - first}
+        {
+            "first_word": first - start,
+            "words": F.least((F.col("block") + 1) * block, end) - first,
+            "in_block": first - F.col("block") * block,
+        }
     ).drop("size")
-    return placed, _slots(targets, seed).join(pieces, ["source_no", "block"]).drop("block")
+    mix = _slots(targets, seed, block).join(pieces, ["source_no", "block"])
+    mix = mix.withColumn("words", F.least("words", F.col("room") - F.col("in_block"))).where("words > 0")
+    return placed, mix.drop("block", "room", "in_block")
 
 
 def mixed_corpus(docs: DataFrame) -> DataFrame:

@@ -81,7 +81,19 @@ def test_mixed_texts_hold_the_words_taken(make_docs):
     assert words_taken(make_docs([])).count() == mixed_corpus(make_docs([])).count() == 0
 
 
+def test_small_sources_get_their_exact_targets(make_docs):
+    # Made-up texts; most sources end in a block that isn't full.
+    sizes = {"a": 900, "b": 129, "c": 700, "d": 301, "e": 128, "f": 1000, "g": 1, "h": 515, "i": 260}
+    docs = make_docs([(10 * i + k, "w " * (n // 3 + (n % 3 if k == 0 else 0)), "en", s) for i, (s, n) in enumerate(sizes.items()) for k in range(3)])
+    taken, target = Counter(), {}
+    for r in words_taken(docs).collect():
+        taken[r.doc_id // 10] += r.taken
+        target[r.doc_id // 10] = r.target
+    assert all(abs(taken[i] - target[i]) <= 0.5 for i in target), (taken, target)
+
+
 def test_permutation_is_one_to_one():
     for size in (1, 2, 3, 10, 1000, 4097):
         got = permuted(np.arange(size), np.full(size, size), np.full(size, 99))
         assert sorted(got) == list(range(size))
+        assert permuted(got, np.full(size, size), np.full(size, 99), inverse=True).tolist() == list(range(size))
