@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from eventmill.llm.common import in_parts, read_table, stored
 from eventmill.llm.shingles import VALUES, ShingleHasher, bands, first_shared, signature, similar
+from eventmill.operators.joins import salted_left_join
 
 #: Links need this share of common shingles, in percent.
 PERCENT = 75
@@ -85,15 +86,16 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Every round ties each id's larger neighbours, then its smaller ones, to the smallest. This
     roughly halves the way to a component's smallest id, and ends when every id is tied to it.
+    The links of an id that many others are tied to are spread over several tasks.
     """
     edges = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u != v").distinct()
     before = None
     while True:
         both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.min("v").alias("m"))
-        large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.least("u", "m").alias("v"))
+        large = salted_left_join(both.where("v > u"), least, "u", ["v"]).select(F.col("v").alias("u"), F.least("u", "m").alias("v"))
         least = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = large.join(least, "u")
+        small = salted_left_join(large, least, "u", ["v"])
         edges = small.where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v")).union(
             small.select("u", F.col("m").alias("v"))
         )
