@@ -20,7 +20,7 @@ LETTERS, OCCURRENCES = 5, 3
 #: The length of the shortest grams, and of the longest that the dictionary holds.
 SHORTEST, LONGEST = 3, 6
 #: The most grams in the dictionary. A gram is in it if it occurs often enough to keep to that.
-DICTIONARY, FREQUENT = 200_000, 30
+DICTIONARY, FREQUENT = 400_000, 30
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -85,7 +85,7 @@ def decompose(part: str, frequent: set[str]) -> list[tuple[int, str]]:
 
 
 def _postings(words: DataFrame, frequent: set[str]) -> DataFrame:
-    """The grams that find each word: ``word``, ``n``, ``own`` (whether the word looks for others by it), ``half``, ``gram``.
+    """The grams that find each word: ``word``, ``n``, ``own`` (whether the word looks for others by it), ``half``, ``part`` (its letters), ``gram``.
 
     A word is cut into two halves, and each half into grams. An edit affects grams of one half
     at most, so a near word has all grams of the other, at the same distance from its own start
@@ -101,12 +101,12 @@ def _postings(words: DataFrame, frequent: set[str]) -> DataFrame:
                     first = length // 2
                     for half, part in ((0, word[:first]), (1, word[first - length :])):
                         start, gram = min(decompose(part, frequent), key=lambda g: (g[1] in frequent, -len(g[1]), g[0]))
-                        rows.append((word, n, length == len(word), half, f"{length} {start} {gram}"))
-            kinds = (pa.string(), pa.int64(), pa.bool_(), pa.int32(), pa.string())
-            columns = [pa.array(column, kind) for column, kind in zip(zip(*rows) if rows else [()] * 5, kinds)]
-            yield pa.RecordBatch.from_arrays(columns, ["word", "n", "own", "half", "gram"])
+                        rows.append((word, n, length == len(word), half, part, f"{length} {start} {gram}"))
+            kinds = (pa.string(), pa.int64(), pa.bool_(), pa.int32(), pa.string(), pa.string())
+            columns = [pa.array(column, kind) for column, kind in zip(zip(*rows) if rows else [()] * 6, kinds)]
+            yield pa.RecordBatch.from_arrays(columns, ["word", "n", "own", "half", "part", "gram"])
 
-    return words.mapInArrow(post, "word string, n long, own boolean, half int, gram string")
+    return words.mapInArrow(post, "word string, n long, own boolean, half int, part string, gram string")
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -117,16 +117,15 @@ def near_words(words: DataFrame) -> DataFrame:
     # A few thousand words for each task at a time, whatever the size of the stored files.
     words = words.repartition(max(1, math.ceil(words.count() / 20_000)))
     postings = stored(_postings(words, frequent_grams(words)), "postings")
-    one = postings.where("own").select("half", "gram", "word", "n")
-    other = postings.select("half", "gram", F.col("word").alias("near"), F.col("n").alias("near_n"))
+    one = postings.where("own").select("half", "gram", "part", "word", "n")
+    other = postings.select("half", "gram", F.col("part").alias("same"), F.col("word").alias("near"), F.col("n").alias("near_n"))
     later = (F.length("near") > F.length("word")) | ((F.length("near") == F.length("word")) & (F.col("near") > F.col("word")))
     # Both halves are equal if the letter between them is all that differs; the first finds such a pair.
     size = F.floor(F.length("word") / 2).cast("int")
-    first = F.substring("word", F.lit(1), size) == F.substring("near", F.lit(1), size)
-    last = F.right("word", F.length("word") - size) == F.right("near", F.length("word") - size)
-    shared = F.when(F.col("half") == 0, first).otherwise(last & ~first)
+    once = (F.col("half") == 0) | (F.substring("word", F.lit(1), size) != F.substring("near", F.lit(1), size))
     apart = F.levenshtein("word", "near", 1) == 1
-    return one.join(other, ["half", "gram"]).where(later & shared & apart).select("word", "n", "near", "near_n")
+    found = one.join(other, ["half", "gram"]).where((F.col("part") == F.col("same")) & later & once & apart)
+    return found.select("word", "n", "near", "near_n")
 
 
 def group_spellings(docs: DataFrame) -> DataFrame:
