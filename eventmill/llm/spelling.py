@@ -20,7 +20,7 @@ LETTERS, OCCURRENCES = 5, 3
 #: The length of the shortest grams, and of the longest that the dictionary holds.
 SHORTEST, LONGEST = 3, 6
 #: The most grams in the dictionary. A gram is in it if it occurs often enough to keep to that.
-DICTIONARY, FREQUENT = 400_000, 30
+DICTIONARY, FREQUENT = 200_000, 30
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -84,29 +84,41 @@ def decompose(part: str, frequent: set[str]) -> list[tuple[int, str]]:
     return grams
 
 
+def surviving_grams(word: str, length: int, frequent: set[str]) -> list[str]:
+    """What finds ``word`` if an edit made it of a word with ``length`` letters: a text for each part that it may affect.
+
+    The other word is cut into three parts. One edit affects the grams of one part at most; all
+    others are still there, those before it at the same distance from the start, those after it at
+    the same distance from the end. Of these grams the two that are least frequent are named.
+    """
+    cuts, found = [0, (length + 1) // 3, length - (length + 1) // 3, length], []
+    for part, (start, end) in enumerate(zip(cuts, cuts[1:])):
+        sides = (word[:start], word[len(word) - length + end :])
+        grams = [(g in frequent, -len(g), side, at, g) for side, text in enumerate(sides) for at, g in decompose(text, frequent)]
+        found.append(" ".join(f"{side}{at}{g}" for *_, side, at, g in sorted(grams)[:2]) + f" {part} {length}")
+    return found
+
+
 def _postings(words: DataFrame, frequent: set[str]) -> DataFrame:
-    """The grams that find each word: ``word``, ``n``, ``own`` (whether the word looks for others by it), ``half``, ``part`` (its letters), ``gram``.
+    """The lists that each word is in: ``word``, ``n``, ``own`` (whether it looks for others there), ``grams``.
 
-    A word is cut into two halves, and each half into grams. An edit affects grams of one half
-    at most, so a near word has all grams of the other, at the same distance from its own start
-    or end. The least frequent gram of each half is enough to find it. Near words of the same length
-    are cut alike. One that is a letter longer is cut a second time, as if it had that letter less.
+    A word looks for near words of its own length and of one letter more. So every word is also
+    in the lists for words that are a letter shorter.
     """
 
     def post(batches):
         for batch in batches:
-            rows = []
-            for word, n in zip(batch.column("word").to_pylist(), batch.column("n").to_pylist()):
-                for length in range(max(LETTERS, len(word) - 1), len(word) + 1):
-                    first = length // 2
-                    for half, part in ((0, word[:first]), (1, word[first - length :])):
-                        start, gram = min(decompose(part, frequent), key=lambda g: (g[1] in frequent, -len(g[1]), g[0]))
-                        rows.append((word, n, length == len(word), half, part, f"{length} {start} {gram}"))
-            kinds = (pa.string(), pa.int64(), pa.bool_(), pa.int32(), pa.string(), pa.string())
-            columns = [pa.array(column, kind) for column, kind in zip(zip(*rows) if rows else [()] * 6, kinds)]
-            yield pa.RecordBatch.from_arrays(columns, ["word", "n", "own", "half", "part", "gram"])
+            rows = [
+                (word, n, length == len(word), grams)
+                for word, n in zip(batch.column("word").to_pylist(), batch.column("n").to_pylist())
+                for length in range(max(LETTERS, len(word) - 1), len(word) + 1)
+                for grams in surviving_grams(word, length, frequent)
+            ]
+            kinds = (pa.string(), pa.int64(), pa.bool_(), pa.string())
+            columns = [pa.array(column, kind) for column, kind in zip(zip(*rows) if rows else [()] * 4, kinds)]
+            yield pa.RecordBatch.from_arrays(columns, ["word", "n", "own", "grams"])
 
-    return words.mapInArrow(post, "word string, n long, own boolean, half int, part string, gram string")
+    return words.mapInArrow(post, "word string, n long, own boolean, grams string")
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -117,15 +129,11 @@ def near_words(words: DataFrame) -> DataFrame:
     # A few thousand words for each task at a time, whatever the size of the stored files.
     words = words.repartition(max(1, math.ceil(words.count() / 20_000)))
     postings = stored(_postings(words, frequent_grams(words)), "postings")
-    one = postings.where("own").select("half", "gram", "part", "word", "n")
-    other = postings.select("half", "gram", F.col("part").alias("same"), F.col("word").alias("near"), F.col("n").alias("near_n"))
+    one = postings.where("own").select("grams", "word", "n")
+    other = postings.select("grams", F.col("word").alias("near"), F.col("n").alias("near_n"))
     later = (F.length("near") > F.length("word")) | ((F.length("near") == F.length("word")) & (F.col("near") > F.col("word")))
-    # Both halves are equal if the letter between them is all that differs; the first finds such a pair.
-    size = F.floor(F.length("word") / 2).cast("int")
-    once = (F.col("half") == 0) | (F.substring("word", F.lit(1), size) != F.substring("near", F.lit(1), size))
-    apart = F.levenshtein("word", "near", 1) == 1
-    found = one.join(other, ["half", "gram"]).where((F.col("part") == F.col("same")) & later & once & apart)
-    return found.select("word", "n", "near", "near_n")
+    found = one.join(other, "grams").where(later & (F.levenshtein("word", "near", 1) == 1))
+    return found.select("word", "n", "near", "near_n").distinct()
 
 
 def group_spellings(docs: DataFrame) -> DataFrame:
