@@ -17,6 +17,8 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventmill.session import stored
+
 DEFAULT_BUCKET_MS = 600_000
 
 _BUCKET = "_bucket"
@@ -126,3 +128,33 @@ def sessionize(
         F.coalesce(F.col("_before"), F.lit(0)) + F.col("_bucket_start") + running
     ).cast("int")
     return joined.withColumn("session_no", session_no).select(*df.columns, "session_no")
+
+
+def latest_before(df: DataFrame, key: str, ts: str, value: str, *, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+    """Add ``before``, the ``ts`` and ``value`` of the key's latest earlier row that has a ``value``.
+
+    ``df`` must have one row at most for each ``key`` and ``ts``. It is read twice. ``before`` is
+    NULL where no earlier row has a value.
+    """
+    rows = df.withColumn(_BUCKET, time_bucket(ts, bucket_ms))
+    rows = rows.withColumn("_known", F.when(F.col(value).isNotNull(), F.struct(ts, value)))
+    earlier = (Window.unboundedPreceding, -1)
+    within = F.last("_known", ignorenulls=True).over(Window.partitionBy(key, _BUCKET).orderBy(ts).rowsBetween(*earlier))
+    buckets = rows.groupBy(key, _BUCKET).agg(F.max("_known").alias("_latest"))
+    over_buckets = Window.partitionBy(key).orderBy(_BUCKET).rowsBetween(*earlier)
+    buckets = buckets.select(key, _BUCKET, F.last("_latest", ignorenulls=True).over(over_buckets).alias("_past"))
+    joined = rows.withColumn("_within", within).join(buckets, [key, _BUCKET])
+    return joined.select(*df.columns, F.coalesce("_within", "_past").alias("before"))
+
+
+def numbered(df: DataFrame, order: Sequence[Column], number: str) -> DataFrame:
+    """Add ``number``: 1, 2, ... over all rows by ``order``, which must not leave ties.
+
+    Rows are sorted by ranges over many tasks; only the ranges' sizes are added up in one.
+    """
+    ranges = stored(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "ranges")
+    sizes = ranges.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+    before = F.sum("_size").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
+    sizes = sizes.select("_range", F.coalesce(before, F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return ranges.join(sizes, "_range").withColumn(number, F.col("_before") + place).select(*df.columns, number)

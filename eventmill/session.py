@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
@@ -59,3 +59,14 @@ def work_dir(spark: SparkSession, name: str) -> str:
     store.mkdirs(path)
     store.deleteOnExit(path)
     return f"{folder}/data"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet to the shared work folder and read back.
+
+    The table outlives lost executors, cuts the lineage, and lets several later steps
+    read a result that is costly or must not change between reads.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

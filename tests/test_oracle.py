@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from eventmill.plans import building_blocks, exports, listings, members, reports, rule_feeds
+from eventmill.plans import building_blocks, exports, journeys, listings, members, reports, rule_feeds
 from tests.oracle import assert_same_bag
 
 CASES = [
@@ -58,6 +58,10 @@ CASES = [
     (listings, "poster_views_by_listing"),
     (listings, "listing_views_by_city_tier"),
     (listings, "listing_view_transitions"),
+    (journeys, "contact_sources"),
+    (journeys, "sessions_per_feed_entry"),
+    (journeys, "news_to_listing_views"),
+    (members, "member_history"),
     (members, "current_members"),
     (members, "member_activity_summary"),
     (members, "enrich_events_with_members"),
