@@ -7,7 +7,6 @@ shared checkpoint folder and return what was written, read back from the files.
 
 from __future__ import annotations
 
-import uuid
 from functools import reduce
 from typing import Sequence
 
@@ -20,10 +19,9 @@ from eventmill.operators.rules import BUILTIN_RULES, HOME_CHOOSE_CITY, HOME_PAGE
 from eventmill.plans.rule_sql import ROUTED_SQL
 from eventmill.session import work_dir
 from eventmill.sources import feeds as feed_io
+from eventmill.sources.parts import read_parts, replace_parts
 from eventmill.sources.tables import read_track_log_dir, read_track_log_table
 
-EVENT_SCHEMA = "event string, user_id string, event_ts bigint, attr_key string, attr_value string"
-
 
 def export_feeds(
     spark: SparkSession,
@@ -197,29 +195,22 @@ def load_feed_lines(
 def export_day(spark: SparkSession, log: DataFrame, day: str, table: str) -> DataFrame:
     """Route the rows that arrived on ``day`` and replace that day's partitions of ``table``.
 
-    ``table`` is partitioned by ``createday`` then ``feed``. The new ``<table>/createday=<day>``
-    is complete before it takes the old one's place; the old one stays in the table under a
-    hidden name, which readers skip. Other days are not touched, and rerunning a day gives
-    the same table. Returns the day's new content, read back.
+    ``table`` is kept in parts, one for each day and feed. All parts of the day are replaced in
+    one step, so a stopped run leaves the day as it was. Other days are not touched, and rerunning a
+    day gives the same table. Returns the day's new content, read back.
     """
     if day < "2020-01-01":
         raise ValueError("days before 2020-01-01 are outside every rule")
     routed = routing.route_events(log.where(F.col("createday") == F.lit(day)))
-    events = routing.tracked_events(routed, extra=("feed",))
-    target, run = f"{table}/createday={day}", uuid.uuid4().hex
-    staging = f"{table}/_staging-{run}"
-    # Few files for each feed, and several tasks for a large one.
-    events.hint("rebalance", "feed").write.partitionBy("feed").parquet(staging)
-    if feed_io.path_exists(spark, target):
-        feed_io.move_folder(spark, target, f"{table}/_replaced-{day}-{run}")
-    feed_io.move_folder(spark, staging, target)
+    events = routing.tracked_events(routed, extra=("createday", F.concat_ws("/", "createday", "feed").alias("day_feed")))
+    replace_parts(spark, table, events, "day_feed", {f"{day}/{rule.feed}": None for rule in BUILTIN_RULES})
     return read_day(spark, table, day)
 
 
 def read_day(spark: SparkSession, table: str, day: str) -> DataFrame:
     """Rows of one day of a feed table as ``createday, event, user_id, event_ts, attr_key, attr_value``."""
-    df = spark.read.schema(f"{EVENT_SCHEMA}, feed string").parquet(f"{table}/createday={day}")
-    return df.select(F.lit(day).alias("createday"), "event", "user_id", "event_ts", "attr_key", "attr_value")
+    rows = read_parts(spark, table, *(f"{day}/{rule.feed}" for rule in BUILTIN_RULES))
+    return rows.select("createday", "event", "user_id", "event_ts", "attr_key", "attr_value")
 
 
 # --------------------------------------------------------------------------- merging

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from eventmill.plans import building_blocks, exports, journeys, listings, members, reports, rule_feeds
+from eventmill.plans import building_blocks, exports, journeys, listings, members, reports, rule_checks, rule_feeds
 from tests.oracle import assert_same_bag
 
 CASES = [
@@ -34,6 +34,7 @@ CASES = [
     (rule_feeds, "rule_match_matrix"),
     (rule_feeds, "rule_overlap_counts"),
     (rule_feeds, "feed_acceptance_summary"),
+    (rule_checks, "rule_near_misses"),
     (reports, "feed_daily_counts"),
     (reports, "late_arrival_report"),
     (reports, "daily_active_users"),

@@ -16,6 +16,7 @@ from eventmill.operators.rules import (
     NEWS_BANNER_CLICK,
     NEWS_DETAIL_PAGE_VIEW,
 )
+from eventmill.plans.rule_checks import near_misses
 from eventmill.sources.tables import RULE_COLUMNS, MissingColumnsError, conform_track_log
 
 USER = "u0000000042"
@@ -217,3 +218,21 @@ def test_single_rule_pushes_equalities_to_the_scan(spark, sf001):
     plan = plan_text(routing.rule_events(read_track_log_dir(spark, sf001), NEWS_BANNER_CLICK))
     assert "EqualTo(event,Pageview)" in plan
     assert "GreaterThanOrEqual(createday,2020-01-01)" in plan
+
+
+def test_near_misses_differ_in_case_or_white_space_only(spark, sf001):
+    wide = "　"  # an ideographic space, which counts as white space
+    rows = [
+        dict(event="pageview", title="搜索楼盘"),
+        dict(event="pageview", title=f"搜索楼盘{wide}"),
+        dict(event="Pageview", title="搜索楼盘"),
+        dict(event="Pageview", title="搜索 楼盘"),
+        dict(event="PAGEVİEW", title="搜索楼盘"),
+        dict(event=None, title="搜索楼盘"),
+    ]
+    rules = spark.read.parquet(f"{sf001}/event_rules.parquet")
+    got = near_misses(log_rows(spark, rows), rules).select("feed", "field", "found", "rows", "users").collect()
+    assert {tuple(r) for r in got} == {
+        ("searchResultPageView", "event", "pageview", 2, 1),
+        ("searchResultPageView", "title", f"搜索楼盘{wide}", 1, 1),
+    }
