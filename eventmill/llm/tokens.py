@@ -11,10 +11,13 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -25,6 +28,35 @@ _WORD_START = re.compile(r"(?= \S)")
 #: How a piece begins that no text may be cut before: its space belongs to a run of white space.
 _NO_WORD_START = re.compile(r" (?!\S)")
 _ID = np.dtype("<u4")
+#: How byte-level BPE splits text into words before it merges bytes.
+_WORDS = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Latin words, which every Unicode version splits alike.
+_LATIN = re.compile("[ ]?[!-~\u00A1-\u024F]+")
+
+
+def merging_encoder(tokenizer: Tokenizer, model: dict) -> Callable[[str], list[int]] | None:
+    """A faster encoder with the tokenizer's ids for Latin words, or None if they may differ.
+
+    It merges any two neighbours that make up a token, the token with the smallest id first. The
+    tokenizer merges by a list of pairs. Both agree if the list is in the order of ids and the
+    tokenizer encodes each token's own text as just that token: bytes that end up as two
+    neighbours would do so in the token's text alone too, and there only the listed pair does.
+    """
+    if model["type"] != "BPE" or any(model.get(k) for k in ("dropout", "ignore_merges", "continuing_subword_prefix", "end_of_word_suffix")):
+        return None
+    # Printable bytes stand for themselves in the vocabulary, the others for U+0100 and on.
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in printable]
+    byte = {chr(b): b for b in printable} | {chr(0x100 + i): b for i, b in enumerate(others)}
+    pairs = ("".join(pair if isinstance(pair, list) else pair.split(" ")) for pair in model["merges"])
+    merged = [model["vocab"][token] for token in pairs]
+    tokens = {t: i for t, i in model["vocab"].items() if all(c in byte for c in t) and (len(t) == 1 or i >= merged[0])}
+    if merged != sorted(set(merged)) or len(tokens) != len(merged) + 256:
+        return None
+    if any([t.id for t in tokenizer.model.tokenize(token)] != [i] for token, i in tokens.items()):
+        return None
+    ranks = {bytes(byte[c] for c in token): i for token, i in tokens.items()}
+    return tiktoken.Encoding("words", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
 
 class TextEncoder:
@@ -51,6 +83,7 @@ class TextEncoder:
         )
         if self.cuts_at_spaces:
             self.separator = next(t for t in parts["added_tokens"] if t["special"])
+            self.merge = merging_encoder(self.tokenizer, parts["model"])
         self.words: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -82,11 +115,13 @@ class TextEncoder:
         return [b"".join(found) for found in ids]
 
     def _learn(self, unseen: dict[str, bytes | None]) -> None:
-        """Fill in the ids of ``unseen`` words, many to a call with a special token between them."""
+        """Fill in the ids of ``unseen`` words, those that aren't Latin many to a call with a special token between them."""
         plain = []
         for word in unseen:
             if len(word) > 1_000 or any(s in word for s in self.specials):
                 unseen[word] = self._whole(word)
+            elif self.merge and _LATIN.fullmatch(word):
+                unseen[word] = array("I", self.merge(word)).tobytes()
             else:
                 plain.append(word)
         mark, width = self.separator, _ID.itemsize

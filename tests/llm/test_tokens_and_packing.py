@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import json
 import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
 from eventmill.llm.packing import pack_documents, packed_documents, with_checksums
-from eventmill.llm.tokens import TextEncoder, count_long_text, count_tokens, document_token_counts
+from eventmill.llm.tokens import TextEncoder, count_long_text, count_tokens, document_token_counts, merging_encoder
 
 # Made-up texts that try every way in which words, spaces and special strings can meet.
 ODD_TEXTS = [
@@ -121,3 +123,19 @@ def test_checksums_are_of_little_endian_ids(make_docs, tokenizer_path, library):
 
     [row] = with_checksums(pack_documents(make_docs([(1, "a few words")]), tokenizer_path)).collect()
     assert row.ids_crc32 == zlib.crc32(np.array([*library("a few words"), 0], "<u4").tobytes())
+
+
+def test_ids_of_whole_tables_are_the_tokenizers(sf01, tokenizer_path):
+    texts = [t for t in pq.read_table(f"{sf01}/documents.parquet", columns=["text"]).column("text").to_pylist() if t]
+    tokenizer = Tokenizer.from_file(tokenizer_path)
+    want = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    got = TextEncoder(tokenizer_path).encode(texts)
+    assert all(np.array_equal(np.frombuffer(ids, dtype="<u4"), w.ids) for ids, w in zip(got, want))
+
+
+def test_words_merge_fast_only_if_ids_must_agree(tokenizer_path):
+    tokenizer = Tokenizer.from_file(tokenizer_path)
+    model = json.loads(tokenizer.to_str())["model"]
+    assert merging_encoder(tokenizer, model)(" isn't") == tokenizer.encode(" isn't", add_special_tokens=False).ids
+    assert merging_encoder(tokenizer, model | {"merges": model["merges"][::-1]}) is None
+    assert merging_encoder(tokenizer, model | {"ignore_merges": True}) is None
