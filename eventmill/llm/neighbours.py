@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from eventmill.llm.common import read_table, stored
 
-RESULT = "query_id long, vec_id long, score double"
+RESULT = "query_row long, query_id long, vec_id long, score double"
 
 
 class ProjectionIndex:
@@ -22,12 +22,12 @@ class ProjectionIndex:
     """
 
     #: Lines, and the standard errors by which a near vector's count may fall short.
-    LINES, SLACK = 128, 1.9
+    LINES, SLACK = 32, 1.5
     #: Distances of the successive windows; beyond the last every vector is looked at.
-    RADII = (*np.geomspace(0.1, 1.9, 18), np.inf)
+    RADII = (0.25, 1.0, 1.2, np.inf)
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        self.ids, self.vectors = ids, vectors
+    def __init__(self, rows: np.ndarray, ids: np.ndarray, vectors: np.ndarray):
+        self.rows, self.ids, self.vectors = rows, ids, vectors
         self.norms = np.sqrt((vectors * vectors).sum(axis=1))
         self.lines = np.random.default_rng(11).standard_normal((vectors.shape[1], self.LINES))
         places = ((vectors / self.norms[:, None]) @ self.lines).T.astype(np.float32)
@@ -36,14 +36,14 @@ class ProjectionIndex:
         inside = math.erf(1 / math.sqrt(2))  # of a vector at just the window's distance
         self.needed = self.LINES * inside - self.SLACK * math.sqrt(self.LINES * inside * (1 - inside))
 
-    def search(self, own_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and cosines of the ``k`` nearest vectors found, without those that have the query's id."""
+    def search(self, own_row: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and cosines of the ``k`` nearest vectors found, without the query's own row."""
         norm = np.sqrt((query * query).sum())
         centre = (query / norm) @ self.lines
         n = len(self.ids)
         counts = np.zeros(n, dtype=np.int64)
         low = high = np.array([np.searchsorted(line, c) for line, c in zip(self.places, centre.astype(np.float32))])
-        seen = self.ids == own_id
+        seen = self.rows == own_row
         found, scores = np.zeros(0, dtype=np.int64), np.zeros(0)
         for radius in self.RADII:
             # The windows widen around the query, so only their new flanks are counted.
@@ -78,34 +78,40 @@ def nearest_vectors(
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the cosine in double
     precision; ties go to the smaller id. Null or empty vectors, vectors of zeros and those
     with null or non-finite components take no part, nor do rows without an id. Vectors of different
-    length aren't compared. Of rows that share an id, the smallest vector counts.
+    length aren't compared. Rows that share an id count each: as candidates of one another, and
+    with results of their own.
     """
     finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)) & ~F.isnan(x))
     usable = vectors.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
-    usable = usable.groupBy("vec_id").agg(F.min(F.col("embedding").cast("array<double>")).alias("embedding"))
-    usable = stored(usable.withColumn("length", F.size("embedding")), "vectors")
+    usable = usable.select(
+        "vec_id", F.col("embedding").cast("array<double>"), F.size("embedding").alias("length"), F.monotonically_increasing_id().alias("row")
+    )
+    usable = stored(usable, "vectors")
     is_query = F.col("vec_id") % every == 0
     n, queries = usable.agg(F.count("*"), F.count_if(is_query)).first()
     blocks, query_blocks = max(1, math.ceil(n / block_rows)), max(1, math.ceil(queries / block_queries))
+    # Few blocks leave tasks to spare, which smaller blocks of queries use.
+    spare = vectors.sparkSession.sparkContext.defaultParallelism // blocks
+    query_blocks = max(query_blocks, min(spare, math.ceil(queries / 100)))
 
     def dealt(df: DataFrame, own: str, parts: int, other: str, others: int) -> DataFrame:
         """Each row in its own block, once for each block of the other side."""
-        own_block = F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int").alias(own)
+        own_block = F.pmod(F.xxhash64("row"), F.lit(parts)).cast("int").alias(own)
         return df.select("*", own_block, F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other))
 
     def search(queries: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
         rows = []
         if len(queries) and len(candidates):
-            index = ProjectionIndex(candidates["vec_id"].to_numpy(), np.stack(candidates["embedding"]))
-            for query_id, query in zip(queries["vec_id"], queries["embedding"]):
-                rows += [(query_id, i, s) for i, s in zip(*index.search(query_id, query, k))]
-        return pd.DataFrame(rows, columns=["query_id", "vec_id", "score"])
+            index = ProjectionIndex(candidates["row"].to_numpy(), candidates["vec_id"].to_numpy(), np.stack(candidates["embedding"]))
+            for row, query_id, query in zip(queries["row"], queries["vec_id"], queries["embedding"]):
+                rows += [(row, query_id, i, s) for i, s in zip(*index.search(row, query, k))]
+        return pd.DataFrame(rows, columns=["query_row", "query_id", "vec_id", "score"])
 
     keys = ["length", "block", "query_block"]
     asked = dealt(usable.where(is_query), "query_block", query_blocks, "block", blocks).groupBy(*keys)
     among = dealt(usable, "block", blocks, "query_block", query_blocks).groupBy(*keys)
     found = asked.cogroup(among).applyInPandas(search, RESULT)
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    rank = F.row_number().over(Window.partitionBy("query_row").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
