@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventmill.llm.common import free_name, read_table, stored
@@ -134,6 +134,13 @@ def _slots(sources: DataFrame, seed: int, block: int) -> DataFrame:
     return slots.select("source_no", "shard", "slot", pick("slot", "blocks", "source_no").alias("block"), room.alias("room"))
 
 
+def row_key(docs: DataFrame) -> Column:
+    """128 bits that tell apart rows that differ in any column, nulls included."""
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    nulls = F.concat(*(F.when(c.isNull(), "1").otherwise("0") for c in columns))
+    return F.concat(F.hex(F.xxhash64(nulls, *columns)), F.lit("-"), F.hex(F.xxhash64(*reversed(columns), nulls)))
+
+
 def mix_sources(docs: DataFrame, seed: int = 17, block: int = BLOCK) -> tuple[DataFrame, DataFrame]:
     """A mix of ``docs`` (doc_id, text, source) in which each source has its target of words.
 
@@ -150,7 +157,7 @@ def mix_sources(docs: DataFrame, seed: int = 17, block: int = BLOCK) -> tuple[Da
     isn't in the mix. A null source is a source of its own.
     """
     rows = docs.select(
-        F.xxhash64(*(F.col(f"`{c}`") for c in docs.columns)).alias("row_hash"),
+        row_key(docs).alias("row_hash"),
         "doc_id",
         "source",
         F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long").alias("size"),
@@ -176,7 +183,8 @@ def mix_sources(docs: DataFrame, seed: int = 17, block: int = BLOCK) -> tuple[Da
             "in_block": first - F.col("block") * block,
         }
     ).drop("size")
-    mix = _slots(targets, seed, block).join(pieces, ["source_no", "block"])
+    # Spark sees the few sources that slots come from, not how many slots there are, so a shuffle is asked for.
+    mix = _slots(targets, seed, block).join(pieces.hint("merge"), ["source_no", "block"])
     mix = mix.withColumn("words", F.least("words", F.col("room") - F.col("in_block"))).where("words > 0")
     return placed, mix.drop("block", "room", "in_block")
 
@@ -210,7 +218,7 @@ def mixed_corpus(docs: DataFrame) -> DataFrame:
     taken = taken.withColumnsRenamed(names)
     key = names["row_hash"]
     # Rows that are equal in all columns are one row here, as `taken` has a row for each of them.
-    texts = docs.withColumn(key, F.xxhash64(*(F.col(f"`{c}`") for c in docs.columns))).dropDuplicates([key])
+    texts = docs.withColumn(key, row_key(docs)).dropDuplicates([key])
     mixed = texts.join(taken, key).withColumn("text", cut("text", names["size"], names["runs"]))
     if "n_chars" in docs.columns:
         mixed = mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
-from eventmill.llm.mixing import mixed_corpus, mixed_documents, permuted, words_taken
+from eventmill.llm.mixing import mix_sources, mixed_corpus, mixed_documents, permuted, row_key, words_taken
 from eventmill.llm.sharding import SHARDED_DOCUMENTS_SQL, shard_by_bytes, sharded_documents
 from tests.oracle import assert_same_bag, data_dir
 
@@ -97,3 +98,14 @@ def test_permutation_is_one_to_one():
         got = permuted(np.arange(size), np.full(size, size), np.full(size, 99))
         assert sorted(got) == list(range(size))
         assert permuted(got, np.full(size, size), np.full(size, 99), inverse=True).tolist() == list(range(size))
+
+
+def test_the_mix_broadcasts_no_slots(make_docs):
+    _, mix = mix_sources(make_docs([(i, "some words " * 200, "en", f"s{i % 3}") for i in range(30)]))
+    plan = mix._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"(\w+Join) \[source_no#\d+, block#", plan) == ["SortMergeJoin"]
+
+
+def test_rows_differ_by_nulls_too(spark):
+    rows = spark.createDataFrame([(1, None, "a"), (1, "a", None), (None, None, "a"), (1, None, "a")], "doc_id long, text string, source string")
+    assert rows.select(row_key(rows)).distinct().count() == 3
