@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Collection
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -16,6 +18,8 @@ from eventmill.llm.common import free_name, in_parts, read_table
 FEATURES = 1 << 16
 #: The label of texts without a language.
 UNDETERMINED = "und"
+#: Texts whose most likely language is less likely than this are in none: mixed up, or no prose.
+LEAST_SCORE = 0.5
 
 
 def ngram_counts(text: str) -> np.ndarray:
@@ -180,19 +184,19 @@ def train_language_model(labelled: DataFrame, sample: int = 4_000, least: int =
         F.broadcast(labelled.sparkSession.createDataFrame(rates, "lang string, rate double")), "lang"
     )
 
-    def features(batches):
-        for pdf in batches:
-            found = [model.features(text) for text in pdf["text"]]
-            yield pd.DataFrame(
-                {"place": pdf["place"], "lang": pdf["lang"], "at": [a for a, _ in found], "x": [x for _, x in found]}
-            )
+    languages = {lang: i for i, lang in enumerate(model.languages)}
 
-    chosen = chosen.where("place <= rate").select("place", "lang", "text")
-    fitted = chosen.mapInPandas(features, "place double, lang string, at array<int>, x array<float>")
-    fitted = fitted.toPandas().sort_values("place", kind="stable")
-    number = {lang: i for i, lang in enumerate(model.languages)}
-    rows = [(np.array(at, dtype=np.int32), np.array(x, dtype=np.float32)) for at, x in zip(fitted["at"], fitted["x"])]
-    return model.fit(rows, fitted["lang"].map(number).to_numpy())
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("place", kind="stable")
+        found = map(model.features, pdf["text"])
+        rows = [(at.astype(np.int32), values.astype(np.float32)) for at, values in found]
+        fitted = model.fit(rows, pdf["lang"].map(languages).to_numpy())
+        return pd.DataFrame({"model": [pickle.dumps((fitted.starts, fitted.kinds, fitted.weights, fitted.bias, fitted.temperature))]})
+
+    # The sample is one group, so an executor fits the weights. Only they come to the driver.
+    fitted = chosen.where("place <= rate").select("place", "lang", "text").groupBy().applyInPandas(fit, "model binary").first()
+    model.starts, model.kinds, model.weights, model.bias, model.temperature = pickle.loads(fitted["model"])
+    return model
 
 
 def predicted(model: LanguageModel, text: str = "text") -> Column:
@@ -205,7 +209,8 @@ def predicted(model: LanguageModel, text: str = "text") -> Column:
         kind = pa.struct([("lang", pa.string()), ("score", pa.float64())])
         return pa.array([{"lang": lang, "score": score} for lang, score in found], kind)
 
-    return predict(F.col(text))
+    # Otherwise Spark runs it again for each use of the result.
+    return predict.asNondeterministic()(F.col(text))
 
 
 def identify_languages(docs: DataFrame) -> DataFrame:
@@ -221,13 +226,16 @@ def identify_languages(docs: DataFrame) -> DataFrame:
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
 
 
-def keep_identified(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text is in some language: those that aren't ``und``.
+def keep_identified(docs: DataFrame, languages: Collection[str] | None = None, least_score: float = LEAST_SCORE) -> DataFrame:
+    """The rows of ``docs`` whose text is in one of ``languages`` (default: any that can be learned).
 
-    Without any labelled document languages can't be told apart, and every text with a letter stays.
+    A text goes if it has no letter, if its language isn't among them, or if that language's
+    probability is below ``least_score``. A row that stays and has no ``lang`` gets the predicted one.
+    Without any labelled document languages can't be told apart. Then every text with a letter
+    stays, unless ``languages`` are given.
     """
     model = train_language_model(docs.where(fold() != 0))
-    if not model.languages:
+    if not model.languages and languages is None:
 
         @F.arrow_udf("boolean")
         def lettered(texts: pa.Array) -> pa.Array:
@@ -235,7 +243,11 @@ def keep_identified(docs: DataFrame) -> DataFrame:
 
         return docs.where(lettered(F.col("text")))
     found = free_name(docs, "found")
-    return docs.withColumn(found, predicted(model)).where(F.col(found)["lang"] != UNDETERMINED).select(docs.columns)
+    named = docs.withColumn(found, predicted(model))
+    stays = (F.col(found)["lang"] != UNDETERMINED) & (F.col(found)["score"] >= least_score)
+    if languages is not None:
+        stays &= F.col(found)["lang"].isin(*languages)
+    return named.where(stays).withColumn("lang", F.coalesce("lang", F.col(found)["lang"])).select(docs.columns)
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -175,6 +175,18 @@ def test_texts_without_letters_go_without_labels_too(make_docs):
     assert [r.doc_id for r in keep_identified(docs).collect()] == [1]
 
 
+def test_the_predicted_language_decides_what_stays(make_docs):
+    # Made-up texts in two languages; the last ones have no label, or the letters of both.
+    en, de = "the cat sat on the mat and there it was", "der hund saß auf der matte und da war er"
+    rows = [(i, (en, de)[i % 2] + f" {i}", ("en", "de")[i % 2], "a") for i in range(60)]
+    docs = make_docs([*rows, (100, en, None, "a"), (101, de, None, "a"), (102, "12", "en", "a")])
+    stays = {(r.doc_id, r.lang) for r in keep_identified(docs, languages=["de"]).collect()}
+    assert stays == {(i, "de") for i in [*range(1, 60, 2), 101]}
+    assert {r.lang for r in keep_identified(docs).where("doc_id in (100, 101)").collect()} == {"en", "de"}
+    assert keep_identified(docs, least_score=1.1).count() == 0
+    assert keep_identified(make_docs([(1, "text", None, "a")]), languages=["en"]).count() == 0
+
+
 def test_every_language_is_learned(make_docs):
     # Made-up languages, each with letters of its own; the last has a single document.
     def text(k):
@@ -211,7 +223,7 @@ def test_neighbours_of_odd_vectors(spark):
     rng = np.random.default_rng(4)
     vectors = {i: rng.standard_normal(8).tolist() for i in range(1, 60)}
     vectors |= {i: [1.0, 2.0, 0.0, 0.0, 0.0, 0.0, 0.0, 1.0] for i in range(60, 90)}  # ties
-    odd = [(100, None), (101, []), (102, [0.0] * 8), (103, [float("nan")] * 8), (104, [None] + [1.0] * 7), (105, [float("inf")] * 8), (None, [1.0] * 8), (110, [1.0, 2.0]), (60, vectors[60])]
+    odd = [(100, None), (101, []), (102, [0.0] * 8), (103, [float("nan")] * 8), (104, [None] + [1.0] * 7), (105, [float("inf")] * 8), (None, [1.0] * 8), (110, [1.0, 2.0])]
     table = spark.createDataFrame([*vectors.items(), *odd], "vec_id long, embedding array<float>")
     want = exact_neighbours({i: np.float32(v) for i, v in vectors.items()}, 10, 5)
     got = {}
@@ -223,3 +235,5 @@ def test_neighbours_of_odd_vectors(spark):
     few = spark.createDataFrame([(10, [1.0, 0.0]), (11, [1.0, 1.0])], "vec_id long, embedding array<float>")
     assert [(r.query_id, r.rank, r.vec_id) for r in nearest_vectors(few, 10).collect()] == [(10, 1, 11)]
     assert nearest_vectors(few.limit(0), 10).count() == 0
+    repeated = nearest_vectors(few.union(few.where("vec_id = 10")), 10).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.rank, r.vec_id) for r in repeated] == [(10, 1, 10), (10, 1, 10), (10, 2, 11), (10, 2, 11)]
