@@ -3,6 +3,9 @@
 Each stage takes the documents that the one before kept and returns documents again; the
 last returns the packed token sequences. The output of every stage is written as Parquet, so
 a later stage never repeats an earlier one's work.
+
+Null texts and texts without a letter go at the first stage. Of repeated rows one stays. An
+empty table gives no sequences. Extra columns are carried along until the texts are packed.
 """
 
 from __future__ import annotations
@@ -18,8 +21,16 @@ from eventmill.llm.packing import pack_documents
 from eventmill.llm.tokens import default_tokenizer
 
 
+def limit_batches(spark: SparkSession, rows: int = 1_000) -> None:
+    """Let the session send at most ``rows`` texts at once to a Python worker, which holds them all in memory."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= rows:
+        spark.conf.set(setting, rows)
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are in no language."""
+    """Drop texts that are in no language, and name that of texts without one."""
+    limit_batches(spark)
     return keep_identified(docs)
 
 
