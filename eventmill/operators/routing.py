@@ -63,6 +63,11 @@ def keep_matching_rows(
     return log.where(shared_filter(min_user_length, since) & _any_rule(rules))
 
 
+def drop_matching_rows(log: DataFrame, rules: Sequence[Rule] = BUILTIN_RULES) -> DataFrame:
+    """Rows passing the shared filter that no rule's predicate picks up."""
+    return log.where(shared_filter() & ~F.coalesce(_any_rule(_check_rules(rules)), F.lit(False)))
+
+
 def route_events(
     log: DataFrame,
     rules: Sequence[Rule] = BUILTIN_RULES,

@@ -15,7 +15,7 @@ from eventmill.operators import routing
 from eventmill.operators.filters import content_pattern, field_match, since_day, valid_user
 from eventmill.operators.rules import BUILTIN_RULES, LISTING_CARD_PATTERN
 from eventmill.plans.exports import export_all_feeds
-from eventmill.plans.rule_sql import RULE_WHERE_SQL, TRACKED_EVENTS_SQL, card_pattern_sql
+from eventmill.plans.rule_sql import ROUTED_SQL, RULE_WHERE_SQL, TRACKED_EVENTS_SQL, card_pattern_sql
 from eventmill.sources import feeds as feed_io
 from eventmill.sources.tables import read_track_log_dir
 
@@ -87,6 +87,11 @@ def project_event_fields(spark: SparkSession, base_dir: str) -> DataFrame:
     return routed.select("feed", "user_id", "event_time", source.alias("source"))
 
 
+PROJECT_EVENT_FIELDS_SQL = (
+    f"SELECT feed, user_id, event_time, coalesce(source_value, attr_value) AS source FROM ({ROUTED_SQL}) r"
+)
+
+
 def build_event_envelope(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accepted events with the wire names: ``event, userId, timestamp``."""
     t = routing.route_all_events(read_track_log_dir(spark, base_dir))

@@ -12,15 +12,23 @@ from pyspark.sql import functions as F
 from eventmill.functions.parsing import leading_digits_id
 from eventmill.operators import routing
 from eventmill.operators.joins import broadcast_if_small
-from eventmill.operators.rules import BUILTIN_RULES, CONTACT_CHAT_CLICK, CONTACT_PHONE_CLICK, LISTING_DETAIL_PAGE_VIEW, NEWS_BANNER_CLICK
+from eventmill.operators.rules import (
+    BUILTIN_RULES,
+    CONTACT_CHAT_CLICK,
+    CONTACT_PHONE_CLICK,
+    LISTING_DETAIL_PAGE_VIEW,
+    NEWS_BANNER_CLICK,
+    SEARCH_RESULT_CLICK,
+)
 from eventmill.operators.sequences import latest_before, sessionize
 from eventmill.plans.listings import _digits_sql, listing_views
-from eventmill.plans.reports import DEFAULT_SESSION_GAP_MS
+from eventmill.plans.reports import ASCII_LOWER, ASCII_UPPER, DEFAULT_SESSION_GAP_MS, _white_space_trim_sql, searched_terms
 from eventmill.plans.rule_sql import rule_events_sql, tracked_with
 from eventmill.session import stored
 from eventmill.sources.tables import read_table, read_track_log_dir
 
 SOURCE_WINDOW_MS = 7 * 86_400_000
+ANSWER_WINDOW_MS = 86_400_000
 
 
 def _tracked(spark: SparkSession, base_dir: str, rules=BUILTIN_RULES) -> DataFrame:
@@ -133,3 +141,42 @@ NEWS_TO_LISTING_VIEWS_SQL = (
     "SELECT article_id, title, building_id, count(*) AS readers, count(*) FILTER (WHERE follows) AS followers, "
     "count(*) FILTER (WHERE follows) / count(*) AS share FROM f GROUP BY 1, 2, 3"
 )
+
+
+def answer_searches(searches: DataFrame, views: DataFrame, window_ms: int = ANSWER_WINDOW_MS) -> DataFrame:
+    """Which search terms lead to a listing: ``term, searches, answered, users, vain_users``.
+
+    ``searches`` has term, user_id and event_ts, ``views`` user_id and event_ts. A search is answered
+    if the user views any listing at that time or up to ``window_ms`` later. ``vain_users`` never
+    got an answer to the term.
+    """
+    moments = searches.select("user_id", "event_ts", F.lit(None).cast("boolean").alias("viewed"))
+    moments = moments.union(views.select("user_id", "event_ts", F.lit(True)))
+    # ~t falls as t grows, at any 64-bit value, so the latest view before ~t is the next one after t.
+    moments = moments.groupBy("user_id", "event_ts").agg(F.max("viewed").alias("viewed")).withColumn("turned", F.bitwise_not("event_ts"))
+    found = latest_before(stored(moments, "moments"), "user_id", "turned", "viewed")
+    # A difference beyond 64 bits is NULL, and beyond the window too.
+    soon = F.try_subtract(F.bitwise_not("before.turned"), "event_ts") <= window_ms
+    answered = found.select("user_id", "event_ts", F.coalesce("viewed", soon, F.lit(False)).alias("answered"))
+    per_time = searches.groupBy("term", "user_id", "event_ts").agg(F.count("*").alias("n")).join(answered, ["user_id", "event_ts"])
+    per_user = per_time.groupBy("term", "user_id").agg(F.sum("n").alias("n"), F.sum(F.when(F.col("answered"), F.col("n")).otherwise(0)).alias("good"))
+    return per_user.groupBy("term").agg(
+        F.sum("n").alias("searches"), F.sum("good").alias("answered"), F.count("*").alias("users"), F.count_if(F.col("good") == 0).alias("vain_users")
+    )
+
+
+def search_term_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which search terms lead users to a listing within a day, and which leave them without one."""
+    searches = searched_terms(_tracked(spark, base_dir, (SEARCH_RESULT_CLICK,)))
+    return answer_searches(searches, _tracked(spark, base_dir, (LISTING_DETAIL_PAGE_VIEW,)))
+
+
+SEARCH_TERM_OUTCOMES_SQL = (
+    f"WITH s AS (SELECT translate({_white_space_trim_sql('attr_value')}, '{ASCII_UPPER}', '{ASCII_LOWER}') AS term, user_id, event_ts "
+    f"FROM ({rule_events_sql('searchResultClick')}) e), v AS ({rule_events_sql('lpDetailPageView')}), "
+    "a AS (SELECT *, EXISTS (SELECT 1 FROM v WHERE v.user_id = s.user_id AND v.event_ts::HUGEINT - s.event_ts BETWEEN 0 AND 86400000) AS good "
+    "FROM s WHERE term <> ''), "
+    "u AS (SELECT term, user_id, count(*) AS n, count(*) FILTER (WHERE good) AS good FROM a GROUP BY 1, 2) "
+    "SELECT term, sum(n)::BIGINT AS searches, sum(good)::BIGINT AS answered, count(*) AS users, count(*) FILTER (WHERE good = 0) AS vain_users "
+    "FROM u GROUP BY 1"
+)

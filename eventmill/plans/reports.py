@@ -150,13 +150,16 @@ HEAVY_USER_SHARE_SQL = tracked_with(
 # --------------------------------------------------------------------------- feeds in detail
 
 
+def searched_terms(clicks: DataFrame) -> DataFrame:
+    """``term, user_id, event_ts`` of clicks on the search page that have search words."""
+    term = F.translate(trim_white_space(F.col("attr_value")), ASCII_UPPER, ASCII_LOWER)
+    return clicks.select(term.alias("term"), "user_id", "event_ts").where("term != ''")
+
+
 def search_term_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Search words clicked on the search page: searches and distinct users per normalised term."""
-    t = _tracked(spark, base_dir, rules=(SEARCH_RESULT_CLICK,))
-    term = F.translate(trim_white_space(F.col("attr_value")), ASCII_UPPER, ASCII_LOWER)
     return (
-        t.select(term.alias("term"), "user_id")
-        .where(F.col("term").isNotNull() & (F.col("term") != ""))
+        searched_terms(_tracked(spark, base_dir, rules=(SEARCH_RESULT_CLICK,)))
         .groupBy("term")
         .agg(F.count(F.lit(1)).alias("searches"), F.count_distinct("user_id").alias("users"))
     )

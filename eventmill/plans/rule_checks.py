@@ -8,11 +8,12 @@ from operator import and_, or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventmill.operators import routing
 from eventmill.operators.filters import shared_filter
 from eventmill.operators.rules import MATCH_COLUMNS, rules_from_table
 from eventmill.plans.reports import ASCII_LOWER, ASCII_UPPER, _white_space_trim_sql, trim_white_space
 from eventmill.plans.rule_feeds import _java_pattern_as_re2
-from eventmill.plans.rule_sql import KEPT_ROWS_SQL
+from eventmill.plans.rule_sql import KEPT_ROWS_SQL, RULE_WHERE_SQL, card_pattern_sql
 from eventmill.sources.tables import read_table, read_track_log_dir
 
 
@@ -72,3 +73,23 @@ RULE_NEAR_MISSES_SQL = (
     "SELECT rule_id, feed, f.field AS field, f.expected AS expected, f.found AS found, count(*) AS rows, count(DISTINCT user_id) AS users "
     "FROM m WHERE f.expected <> f.found GROUP BY ALL"
 )
+
+
+def untracked_actions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """User actions that no event rule picks up, by kind and place in the app, with rows and users.
+
+    A row that a rule matches but can't turn into an event is not one of them. NULL and '' are
+    different places. Rows shrink to one for each action and user before an action's users meet.
+    """
+    place = ["event", "title", "element_id", "element_type"]
+    rows = routing.drop_matching_rows(read_track_log_dir(spark, base_dir))
+    per_user = rows.groupBy(*place, "user_id").agg(F.count("*").alias("n"))
+    return per_user.groupBy(*place).agg(F.sum("n").alias("rows"), F.count("*").alias("users"))
+
+
+_MATCHED_SQL = " OR ".join(f"({where})" for where in (RULE_WHERE_SQL | {"lpListClick": card_pattern_sql("element_content")}).values())
+
+UNTRACKED_ACTIONS_SQL = (
+    "SELECT event, title, element_id, element_type, count(*) AS rows, count(DISTINCT user_id) AS users "
+    f"FROM ({KEPT_ROWS_SQL}) WHERE NOT coalesce({_MATCHED_SQL}, false) GROUP BY ALL"
+)

@@ -17,6 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventmill.functions.calendar import local_day
 from eventmill.operators import routing
+from eventmill.operators.rules import BUILTIN_RULES
+from eventmill.sources.parts import part_notes, read_parts, replace_parts
 from eventmill.sources.tables import TRACK_LOG_SCHEMA, check_rule_columns
 
 EVENT_SINK_SCHEMA = "event string, user_id string, event_ts bigint, attr_key string, attr_value string"
@@ -77,47 +79,52 @@ def read_events_sink(spark: SparkSession, events_dir: str) -> DataFrame:
     return spark.read.schema(EVENT_SINK_SCHEMA).parquet(events_dir)
 
 
+def add_feed_counts(spark: SparkSession, batch: DataFrame, batch_id: int, table: str) -> None:
+    """Add the ``events`` and ``users`` of one micro-batch to the counts stored in ``table``.
+
+    The counts of all feeds are replaced in one step, with the number of the batch beside them. So
+    a batch that is replayed after a failure adds nothing if it had been added before.
+    """
+    notes = part_notes(spark, table)
+    if notes and max(notes.values()) >= batch_id:
+        return
+    rows = batch.unionByName(read_feed_counts(spark, table)) if notes else batch
+    counts = rows.groupBy("event", "local_day").agg(F.sum("events").alias("events"), F.sum("users").alias("users"))
+    replace_parts(spark, table, counts, "event", {rule.event: batch_id for rule in BUILTIN_RULES})
+
+
 def start_feed_counts(
     spark: SparkSession,
     source_dir: str,
-    table_dir: str,
+    table: str,
     checkpoint_dir: str,
     *,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Keep per (feed, local day, user) event counts in checkpointed state; log changes to ``table_dir``.
+    """Keep the table of events and distinct users per feed and local day up to date as the log arrives.
 
-    Each micro-batch appends the updated (event, local_day, user_id, events) rows.
-    Counts only grow, so the latest count of a key is its maximum; a micro-batch
-    replayed after a failure appends the same rows again and changes no maximum.
-    Late rows update their own day whenever they arrive; nothing is dropped.
+    The checkpointed state holds which users each feed and day has seen, so a micro-batch costs as
+    much as its own rows and the small table of counts. Late rows update their own day whenever
+    they arrive; nothing is dropped. Read the table with :func:`read_feed_counts`.
     """
-    routed = routing.route_events(read_log_stream(spark, source_dir))
-    events = routing.tracked_events(routed)
-    counts = events.groupBy("event", local_day("event_ts").alias("local_day"), "user_id").agg(
-        F.count(F.lit(1)).alias("events")
+    events = routing.tracked_events(routing.route_events(read_log_stream(spark, source_dir)))
+    events = events.select("event", local_day("event_ts").alias("local_day"), "user_id")
+    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
+    first_seen = events.dropDuplicates(["event", "local_day", "user_id"])
+    changes = events.select("event", "local_day", one.alias("events"), none.alias("users")).unionByName(
+        first_seen.select("event", "local_day", none.alias("events"), one.alias("users"))
     )
-
-    def append_changes(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(table_dir)
-
     writer = (
-        counts.writeStream.outputMode("update")
+        changes.writeStream.outputMode("append")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(append_changes)
+        .foreachBatch(lambda batch, batch_id: add_feed_counts(batch.sparkSession, batch, batch_id, table))
     )
     return _trigger(writer, available_now).start()
 
 
-def read_feed_counts(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Current ``event, local_day, events, users`` from the change table of :func:`start_feed_counts`."""
-    changes = spark.read.schema(
-        "event string, local_day date, user_id string, events bigint, batch_id long"
-    ).parquet(table_dir)
-    latest = changes.groupBy("event", "local_day", "user_id").agg(F.max("events").alias("events"))
-    return latest.groupBy("event", "local_day").agg(
-        F.sum("events").alias("events"), F.count(F.lit(1)).alias("users")
-    )
+def read_feed_counts(spark: SparkSession, table: str) -> DataFrame:
+    """The stored counts: ``event, local_day, events, users``."""
+    return read_parts(spark, table)
 
 
 def start_dedupe(

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from eventmill.plans import recommend
-from eventmill.plans.journeys import SOURCE_WINDOW_MS, count_session_starts, credit_contacts, follow_readers
+from eventmill.plans.journeys import ANSWER_WINDOW_MS, SOURCE_WINDOW_MS, answer_searches, count_session_starts, credit_contacts, follow_readers
 from eventmill.plans.listings import listing_views
 from eventmill.plans.members import dated_versions, latest_members
 from eventmill.sources.tables import read_table
@@ -103,3 +103,14 @@ def test_recommendations_without_listings_or_views(spark, rows):
     members = spark.createDataFrame([("u",)], "user_id string")
     listings = spark.createDataFrame([(5,)] if rows else [], "building_id long")
     assert recommend.suggest_listings(views, members, listings).count() == 0
+
+
+def test_searches_are_answered_by_the_next_view_within_a_day(spark):
+    low, high, day = -(2**63), 2**63 - 1, ANSWER_WINDOW_MS
+    searches = [("a", "u", 5), ("a", "u", 5), ("b", "u", 6), ("c", "v", 0), ("c", "w", 0), ("d", "x", low), ("e", "y", high), ("e", "x", high)]
+    views = [("u", 5), ("u", 5), ("u", 4), ("v", day), ("w", day + 1), ("x", high - 1), ("y", high)]
+    got = answer_searches(
+        spark.createDataFrame(searches, "term string, user_id string, event_ts long"),
+        spark.createDataFrame(views, "user_id string, event_ts long"),
+    )
+    assert {tuple(r) for r in got.collect()} == {("a", 2, 2, 1, 0), ("b", 1, 0, 1, 1), ("c", 2, 1, 2, 1), ("d", 1, 0, 1, 1), ("e", 2, 1, 2, 1)}

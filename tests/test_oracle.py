@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from eventmill.plans import building_blocks, exports, journeys, listings, members, reports, rule_checks, rule_feeds
+from eventmill.plans import building_blocks, exports, journeys, listings, members, reports, rule_checks, rule_feeds, sharing
 from tests.oracle import assert_same_bag
 
 CASES = [
@@ -35,6 +35,7 @@ CASES = [
     (rule_feeds, "rule_overlap_counts"),
     (rule_feeds, "feed_acceptance_summary"),
     (rule_checks, "rule_near_misses"),
+    (rule_checks, "untracked_actions"),
     (reports, "feed_daily_counts"),
     (reports, "late_arrival_report"),
     (reports, "daily_active_users"),
@@ -62,6 +63,8 @@ CASES = [
     (journeys, "contact_sources"),
     (journeys, "sessions_per_feed_entry"),
     (journeys, "news_to_listing_views"),
+    (journeys, "search_term_outcomes"),
+    (sharing, "release_checked_feeds"),
     (members, "member_history"),
     (members, "current_members"),
     (members, "member_activity_summary"),
@@ -75,6 +78,7 @@ CASES = [
     (building_blocks, "filter_since_day"),
     (building_blocks, "filter_field_match"),
     (building_blocks, "filter_content_pattern"),
+    (building_blocks, "project_event_fields"),
     (building_blocks, "build_event_envelope"),
     (building_blocks, "build_event_attrs"),
 ]

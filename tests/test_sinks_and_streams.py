@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from eventmill.operators import routing
 from eventmill.operators.rules import BUILTIN_RULES
-from eventmill.plans import approx, exports, members, rule_feeds
+from eventmill.plans import approx, exports, members, reports, rule_feeds
 from eventmill.sources import feeds as feed_io
 from eventmill.sources.tables import MissingColumnsError, read_table, read_track_log_dir
 from eventmill.streaming import jobs
@@ -247,3 +247,15 @@ def test_streaming_dedupe_keeps_one_row_per_id(spark, sf001, scratch):
     out = jobs.read_log_sink(spark, f"{scratch}/out")
     assert out.count() == out.select("track_id").distinct().count() == log.select("track_id").distinct().count()
     assert out.subtract(log).count() == 0
+
+
+def test_streamed_counts_equal_the_daily_report_after_each_arrival(spark, odd, scratch):
+    source, table = f"{scratch}/source", f"{scratch}/counts"
+    log = read_track_log_dir(spark, odd).withColumn("half", F.pmod(F.xxhash64("track_id", "event_time"), F.lit(2)))
+    for half in (0, 1):
+        log.where(F.col("half") == half).drop("half").write.mode("append").parquet(source)
+        jobs.start_feed_counts(spark, source, table, f"{scratch}/chk").awaitTermination()
+    assert_same_bag(jobs.read_feed_counts(spark, table), reports.FEED_DAILY_COUNTS_SQL, odd)
+    replayed = jobs.read_feed_counts(spark, table)
+    jobs.add_feed_counts(spark, replayed, 1, table)
+    assert_same_bag(jobs.read_feed_counts(spark, table), reports.FEED_DAILY_COUNTS_SQL, odd)
