@@ -49,17 +49,29 @@ VALID = {
 }
 
 
-def running_sums(numbers: Column) -> Column:
-    """For each number of the array the sum of those before it."""
+def _sums(numbers: Column) -> Column:
+    """The ``total`` of an array, and for each number the sum of those before it (``sums``)."""
     start = F.struct(F.lit(0).alias("total"), F.array().cast("array<int>").alias("sums"))
     return F.aggregate(
         numbers,
         start,
         lambda done, n: F.struct((done["total"] + n).alias("total"), F.array_append(done["sums"], done["total"]).alias("sums")),
-        lambda done: done["sums"],
     )
 
 
+def with_running_sums(df: DataFrame, numbers: str, sums: str, block: int = 256) -> DataFrame:
+    """Adds array ``sums``: for each of the ``numbers`` the sum of those before it.
+
+    Appending copies the array so far. So short blocks are summed first, and then their totals.
+    """
+    size = F.size(numbers)
+    starts = F.when(size > 0, F.sequence(F.lit(1), size, F.lit(block))).otherwise(F.array().cast("array<int>"))
+    df = df.withColumn("blocks", F.transform(starts, lambda at: _sums(F.slice(numbers, at, F.lit(block)))))
+    before = _sums(F.transform("blocks", lambda b: b["total"]))["sums"]
+    shifted = F.zip_with("blocks", before, lambda b, start: F.transform(b["sums"], lambda total: total + start))
+    return df.withColumn(sums, F.flatten(shifted)).drop("blocks")
+
+
 def _matches(df: DataFrame, name: str, pattern: str, needs: str) -> DataFrame:
     """Adds array ``name`` of (text, before, start, end) for the matches of ``pattern`` in column text.
 
@@ -73,7 +85,7 @@ def _matches(df: DataFrame, name: str, pattern: str, needs: str) -> DataFrame:
     gaps = F.when(F.size(name) > 0, F.split("text", pattern, -1)).otherwise(F.array().cast("array<string>"))
     df = df.withColumn("gaps", gaps)
     lengths = F.zip_with(name, F.slice("gaps", F.lit(1), F.size(name)), lambda m, gap: F.length(m) + F.length(gap))
-    df = df.withColumn("steps", running_sums(lengths))
+    df = with_running_sums(df.withColumn("lengths", lengths), "lengths", "steps")
     # A match with the gap before it has two characters or more, so this many of them fill ``before``.
     most = CONTEXT_CHARS // 2
     pieces = F.zip_with(name, F.slice("gaps", F.lit(1), F.size(name)), lambda m, gap: F.right(F.concat(gap, m), F.lit(CONTEXT_CHARS)))
@@ -91,7 +103,7 @@ def _matches(df: DataFrame, name: str, pattern: str, needs: str) -> DataFrame:
             (F.get("steps", i) + F.length(F.get("gaps", i)) + F.length(m)).alias("end"),
         ),
     )
-    return df.withColumn(name, spans).drop("gaps", "steps", "pieces")
+    return df.withColumn(name, spans).drop("gaps", "lengths", "steps", "pieces")
 
 
 def _context(before: Column) -> Column:

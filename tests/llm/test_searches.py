@@ -62,6 +62,13 @@ def test_personal_data_of_known_formats(make_docs):
     assert find_personal_data(make_docs([])).count() == 0
 
 
+def test_offsets_in_texts_with_many_matches(make_docs):
+    # Made-up addresses, some more and some fewer than whole blocks of offsets.
+    texts = [" ".join(f"{'x' * (i % 7)}{i}@b.example, 10.0.{i % 300}.1" for i in range(n)) for n in (1, 255, 256, 257, 700)]
+    got = {r.doc_id: [(s.kind, s.start, s.end) for s in r.base] for r in find_personal_data(make_docs(enumerate(texts))).collect()}
+    assert got == {i: base_spans(t) for i, t in enumerate(texts)}
+
+
 def test_contexts_reveal_identifiers_of_unknown_format(make_docs):
     # Made-up notes: the words before a number tell what it is, whatever its format.
     rows = [(i, f"note {i}. Please phone number: +1 555 000 {1000 + i} today") for i in range(40)]
