@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from eventmill.functions.json_lines import event_json_line
 from eventmill.operators import routing
+from eventmill.operators.joins import broadcast_if_small
 from eventmill.operators.rules import BUILTIN_RULES, HOME_CHOOSE_CITY, HOME_PAGE_VIEW, Rule
 from eventmill.plans.rule_sql import ROUTED_SQL
 from eventmill.session import work_dir
@@ -22,6 +23,9 @@ from eventmill.sources import feeds as feed_io
 from eventmill.sources.parts import read_parts, replace_parts
 from eventmill.sources.tables import read_track_log_dir, read_track_log_table
 
+# Ids of a batch that are sent to every executor at most; each takes some 50 bytes there.
+MERGE_BROADCAST_ROWS = 2_000_000
+
 
 def export_feeds(
     spark: SparkSession,
@@ -216,20 +220,30 @@ def read_day(spark: SparkSession, table: str, day: str) -> DataFrame:
 # --------------------------------------------------------------------------- merging
 
 
-def merge_batch(spark: SparkSession, batch: DataFrame, target: str) -> None:
-    """Insert the batch's new (track_id, event) pairs into the target table; existing pairs stay.
+def new_pairs(batch: DataFrame, existing: DataFrame) -> DataFrame:
+    """The best row of each (track_id, event) pair of ``batch`` that ``existing`` lacks.
 
-    Within the batch, the smallest (user_id, event_ts, attr_value with NULL first) row
-    of a pair wins, chosen by an aggregate. Reapplying a batch inserts nothing.
+    The smallest (user_id, event_ts, attr_value with NULL first) row of a pair wins, chosen by an
+    aggregate. ``existing`` is filtered by the batch's ids where it is read, so that of a large
+    table only the few pairs that may be repeated are shuffled.
     """
     order = F.struct("user_id", "event_ts", "attr_value", "attr_key", "createday")
     best = batch.groupBy("track_id", "event").agg(F.min(order).alias("_b")).select(
         "track_id", "event", "_b.user_id", "_b.event_ts", "_b.attr_key", "_b.attr_value", "_b.createday"
     )
-    if feed_io.path_exists(spark, target):
-        existing = spark.read.schema(best.schema).parquet(target).select("track_id", "event")
-        best = best.join(existing, ["track_id", "event"], "left_anti")
-    best.write.mode("append").parquet(target)
+    ids = broadcast_if_small(batch.select("track_id"), MERGE_BROADCAST_ROWS)
+    seen = existing.select("track_id", "event").join(ids, "track_id", "left_semi")
+    return best.join(seen, ["track_id", "event"], "left_anti")
+
+
+def merge_batch(spark: SparkSession, batch: DataFrame, target: str) -> None:
+    """Insert the batch's new (track_id, event) pairs into the target table; existing pairs stay.
+
+    Reapplying a batch inserts nothing.
+    """
+    exists = feed_io.path_exists(spark, target)
+    existing = spark.read.schema(batch.schema).parquet(target) if exists else batch.limit(0)
+    new_pairs(batch, existing).write.mode("append").parquet(target)
 
 
 def merge_days(spark: SparkSession, log: DataFrame, target: str, days: Sequence[str] | None = None) -> DataFrame:

@@ -192,6 +192,15 @@ def test_approximate_distinct_users_is_exact_when_small(spark, sf001):
         f"WITH tracked AS ({rule_feeds.ROUTE_ALL_EVENTS_SQL}) SELECT event, count(DISTINCT user_id) FROM tracked GROUP BY 1",
         sf001,
     )
+def test_merging_shuffles_only_pairs_that_may_be_repeated(spark):
+    schema = "track_id long, event string, user_id string, event_ts long, attr_key string, attr_value string, createday string"
+    rows = [(1, "a", "u", 1, None, None, "d"), (1, "b", "u", 1, None, None, "d"), (2, "a", "v", 5, None, None, "d"), (2, "a", "u", 9, None, None, "d")]
+    batch = spark.createDataFrame(rows, schema)
+    new = exports.new_pairs(batch, spark.createDataFrame([(1, "a"), (3, "a")], "track_id long, event string"))
+    assert {(r.track_id, r.event, r.event_ts) for r in new.collect()} == {(1, "b", 1), (2, "a", 9)}
+    assert "LeftSemi, BuildRight" in new._jdf.queryExecution().executedPlan().toString()
+
+
     for event, users in rows:
         if users < 100:
             assert got[event] == users
