@@ -70,21 +70,20 @@ def export_preview(
 ) -> list[str]:
     """Write all feeds for debugging: home page views and city picks unfiltered, the others as usual.
 
-    The two unfiltered feeds hold a line for every row of ``log``, with its time as text. The
-    others have an empty line for each rejected row. Fails before writing if ``root`` exists.
+    The two unfiltered feeds hold a line for every row of ``log``, with its time as text, and are
+    written as the log is read, without a shuffle or sort. The others have an empty line for each
+    rejected row. Fails before writing if ``root`` exists.
     """
+    if feed_io.path_exists(spark, root):
+        raise feed_io.OutputExistsError(f"{root} already exists")
     unfiltered = (HOME_PAGE_VIEW, HOME_CHOOSE_CITY)
-    preview = routing.preview_unfiltered(log, unfiltered)
-    feed = F.when(F.col("event") == HOME_PAGE_VIEW.event, HOME_PAGE_VIEW.feed).otherwise(HOME_CHOOSE_CITY.feed)
-    lines = preview.select(
-        feed.alias("feed"),
-        F.lit(False).alias("rejected"),
-        event_json_line("event", "user_id", "event_time", "attr_key", "attr_value").alias("line"),
-        F.xxhash64("user_id", "event_time", "attr_value").alias("row_hash"),
-    )
+    for rule in unfiltered:
+        line = event_json_line("event", "user_id", "event_time", "attr_key", "attr_value")
+        feed_io.write_whole_feed(spark, routing.preview_unfiltered(log, (rule,)).select(line), root, rule.feed, n_files=n_files)
     others = [rule for rule in BUILTIN_RULES if rule not in unfiltered]
-    lines = lines.unionByName(feed_io.feed_lines(routing.route_events(log, others), on_error="blank"))
-    return feed_io.write_feeds(spark, lines, root, n_files=n_files)
+    lines = feed_io.feed_lines(routing.route_events(log, others), on_error="blank")
+    feed_io.write_feeds(spark, lines, root, feeds=[r.feed for r in others], n_files=n_files, must_not_exist=False)
+    return [rule.feed for rule in BUILTIN_RULES]
 
 
 def resume_feeds(

@@ -179,6 +179,20 @@ def write_feeds(
     return feeds
 
 
+def write_whole_feed(
+    spark: SparkSession, lines: DataFrame, root: str, feed: str, *, n_files: int = DEFAULT_FILES_PER_FEED
+) -> None:
+    """Write all ``lines`` (one text column) as the folder of ``feed``, in at most ``n_files`` files.
+
+    For a feed with a line for nearly every row read: the tasks that read the rows also write them.
+    """
+    staging = f"{root}/_staging-{uuid.uuid4().hex}"
+    lines.coalesce(n_files).write.text(staging)
+    if not path_exists(spark, f"{staging}/{SUCCESS_MARKER}"):
+        _touch(spark, f"{staging}/{SUCCESS_MARKER}")
+    move_folder(spark, staging, f"{root}/{feed}")
+
+
 def committed_feeds(spark: SparkSession, root: str) -> list[str]:
     """Feed folders under ``root`` that hold a commit marker."""
     return [

@@ -143,6 +143,12 @@ def test_preview_export_holds_every_row_of_its_two_feeds(spark, odd, scratch):
         exports.export_preview(spark, log, f"{scratch}/preview")
 
 
+def test_unfiltered_preview_feeds_are_written_by_the_tasks_that_read_them(spark, sf001, scratch):
+    written = exports.export_preview(spark, read_track_log_dir(spark, sf001).repartition(2), f"{scratch}/preview", n_files=5)
+    files = feed_io.file_counts(spark, f"{scratch}/preview", written)
+    assert files["syPageView"] == files["syChooseCity"] == 2
+
+
 def test_log_is_exported_from_a_catalog_table(spark, odd, scratch):
     log = read_track_log_dir(spark, odd)
     log.select(*reversed(log.columns), F.lit(1).alias("further")).createOrReplaceTempView("log_by_name")
@@ -186,12 +192,6 @@ def test_merge_is_idempotent(spark, sf001, scratch):
     assert once == again > 0
 
 
-def test_approximate_distinct_users_is_exact_when_small(spark, sf001):
-    got = {r.event: r.users_estimate for r in approx.approx_users_per_feed(spark, sf001).collect()}
-    _, rows = duckdb_rows(
-        f"WITH tracked AS ({rule_feeds.ROUTE_ALL_EVENTS_SQL}) SELECT event, count(DISTINCT user_id) FROM tracked GROUP BY 1",
-        sf001,
-    )
 def test_merging_shuffles_only_pairs_that_may_be_repeated(spark):
     schema = "track_id long, event string, user_id string, event_ts long, attr_key string, attr_value string, createday string"
     rows = [(1, "a", "u", 1, None, None, "d"), (1, "b", "u", 1, None, None, "d"), (2, "a", "v", 5, None, None, "d"), (2, "a", "u", 9, None, None, "d")]
@@ -201,6 +201,12 @@ def test_merging_shuffles_only_pairs_that_may_be_repeated(spark):
     assert "LeftSemi, BuildRight" in new._jdf.queryExecution().executedPlan().toString()
 
 
+def test_approximate_distinct_users_is_exact_when_small(spark, sf001):
+    got = {r.event: r.users_estimate for r in approx.approx_users_per_feed(spark, sf001).collect()}
+    _, rows = duckdb_rows(
+        f"WITH tracked AS ({rule_feeds.ROUTE_ALL_EVENTS_SQL}) SELECT event, count(DISTINCT user_id) FROM tracked GROUP BY 1",
+        sf001,
+    )
     for event, users in rows:
         if users < 100:
             assert got[event] == users
