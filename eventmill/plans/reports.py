@@ -435,23 +435,36 @@ DEDUPE_ORDER = (
 
 
 def dedupe_retried_events(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One row per client event id: the earliest arrival, ties broken by the row's text.
+    """One row per client event id: the earliest arrival, ties broken by the row's text."""
+    return first_arrivals(read_track_log_dir(spark, base_dir))
 
-    An aggregate (``min`` of the row as a struct, NULL arrival day last) rather than a
-    window, so a much-retried id is combined map-side.
+
+def first_arrivals(log: DataFrame) -> DataFrame:
+    """The row of each ``track_id`` in ``log`` that arrived first.
+
+    Most ids occur once, and their rows pass as they are. Only ids are counted and shuffled for that.
+    Each repeated id sets one of 2^26 bits, which every executor gets, and rows whose bit is set are
+    compared; a single row among them wins against nobody. That is an aggregate (``min`` of the row as
+    a struct, NULL arrival day last) rather than a window, so a much-retried id is combined map-side.
     """
-    log = read_track_log_dir(spark, base_dir)
+    slot = F.xxhash64("track_id").bitwiseAND(F.lit(2**26 - 1))
+    word, bit = F.shiftright(slot, 6), slot.bitwiseAND(F.lit(63)).cast("int")
+    repeated = log.groupBy("track_id").agg(F.count("*").alias("n")).where("n > 1").select(word.alias("_word"), bit.alias("_bit"))
+    marks = repeated.groupBy("_word").agg(F.bit_or(F.expr("shiftleft(1L, _bit)")).alias("_bits"))
+    marked = log.withColumn("_word", word).join(F.broadcast(marks), "_word", "left")
+    may_repeat = F.coalesce(F.getbit("_bits", bit) == 1, F.lit(False))
     record = F.struct(
         F.col("createday").isNull().alias("_no_day"),
         "createday",
         *DEDUPE_ORDER,
     )
-    first = log.groupBy("track_id").agg(F.min(record).alias("_r"))
-    return first.select(
+    first = marked.where(may_repeat).groupBy("track_id").agg(F.min(record).alias("_r"))
+    first = first.select(
         "track_id", "_r.user_id", "_r.event_time", "_r.event", "_r.title", "_r.url",
         "_r.element_id", "_r.element_type", "_r.element_content", "_r.element_target_url",
         "_r.createday", "_r.lib",
     )
+    return marked.where(~may_repeat).select(first.columns).union(first)
 
 
 DEDUPE_RETRIED_EVENTS_SQL = (

@@ -17,6 +17,7 @@ from eventmill.operators.rules import (
     NEWS_DETAIL_PAGE_VIEW,
 )
 from eventmill.plans.rule_checks import near_misses
+from eventmill.plans.reports import first_arrivals
 from eventmill.sources.tables import RULE_COLUMNS, MissingColumnsError, conform_track_log
 
 USER = "u0000000042"
@@ -236,3 +237,17 @@ def test_near_misses_differ_in_case_or_white_space_only(spark, sf001):
         ("searchResultPageView", "event", "pageview", 2, 1),
         ("searchResultPageView", "title", f"搜索楼盘{wide}", 1, 1),
     }
+
+
+def test_near_misses_normalise_each_column_once(spark, sf001):
+    found = near_misses(log_rows(spark, [{}]), spark.read.parquet(f"{sf001}/event_rules.parquet"))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("translate(") <= 2 * len(MATCH_COLUMNS)
+
+
+def test_first_arrivals_compare_only_repeated_ids(spark):
+    rows = log_rows(spark, [dict(title=str(i), createday=f"2020-01-{9 - i // 4:02d}") for i in range(12)])
+    shared = F.when(F.col("track_id") < 3, F.col("track_id") * 0).when(F.col("track_id") % 4 != 3, F.col("track_id"))
+    first = first_arrivals(rows.withColumn("track_id", shared))
+    assert {(r.track_id, r.title) for r in first.collect()} == {(0, "0"), (None, "11")} | {(i, str(i)) for i in (4, 5, 6, 8, 9, 10)}
+    assert "Union" in first._jdf.queryExecution().optimizedPlan().toString()
