@@ -15,7 +15,6 @@ from eventmill.operators import routing
 from eventmill.operators.joins import salted_left_join
 from eventmill.operators.rules import Rule
 from eventmill.plans.members import fold_member_changes
-from eventmill.session import stored
 from eventmill.sources.feeds import read_feed_lines
 from eventmill.sources.parts import part_notes, read_parts, replace_parts
 
@@ -143,14 +142,12 @@ def compare_exports(spark: SparkSession, left: str, right: str, differences: str
         return pa.array([canonical_json(line.as_py()) for line in lines], pa.string())
 
     sides = [read_feed_lines(spark, root).withColumn("left", F.lit(is_left)) for root, is_left in ((left, True), (right, False))]
-    counted = sides[0].union(sides[1]).groupBy("feed", "line").agg(
-        F.count_if("left").alias("in_left"), F.count_if(~F.col("left")).alias("in_right")
-    )
+    written = sides[0].union(sides[1])
+    copies = F.count_if("left").alias("in_left"), F.count_if(~F.col("left")).alias("in_right")
     # Copies that pair off as text leave the rest of both sides to be parsed.
     same = F.least("in_left", "in_right")
-    counted = stored(counted.select("feed", "line", "in_left", "in_right", same.alias("same")), "line-counts")
-    rest = counted.where("in_left != in_right").select(
-        "feed", "line", canonical("line").alias("value"), (F.col("in_left") - F.col("same")).alias("l"), (F.col("in_right") - F.col("same")).alias("r")
+    rest = written.groupBy("feed", "line").agg(*copies).where("in_left != in_right").select(
+        "feed", "line", canonical("line").alias("value"), (F.col("in_left") - same).alias("l"), (F.col("in_right") - same).alias("r")
     )
     matched = rest.groupBy("feed", "value").agg(
         F.sum("l").alias("l"),
@@ -167,7 +164,7 @@ def compare_exports(spark: SparkSession, left: str, right: str, differences: str
     )
     matched.write.parquet(differences)
     left_over = spark.read.schema(matched.schema).parquet(differences)
-    lines = counted.groupBy("feed").agg(F.sum("in_left").alias("left_lines"), F.sum("in_right").alias("right_lines"))
+    lines = written.groupBy("feed").agg(*copies).withColumnsRenamed({"in_left": "left_lines", "in_right": "right_lines"})
     only = left_over.groupBy("feed").agg(
         *(F.sum(F.when(F.col("side") == side, F.col("copies")).otherwise(0)).alias(f"{side}_only") for side in ("left", "right"))
     )

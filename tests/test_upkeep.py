@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from eventmill.operators.rules import BUILTIN_RULES, LISTING_CARD_PATTERN_LITERAL_D, LISTING_LIST_CLICK
 from eventmill.plans.rule_feeds import ROUTE_ALL_EVENTS_SQL
 from eventmill.plans.upkeep import canonical_json, compare_exports, erase_members, update_feed_table, without_members
+from eventmill.session import checkpoint_dir
 from eventmill.sources import parts
 from eventmill.sources.tables import read_track_log_dir
 from tests.oracle import assert_same_bag
@@ -136,3 +137,15 @@ def test_exports_compare_as_multisets(spark, scratch):
     assert left_over == {("one", "left", '{"a":1,"b":2}', 1), ("one", "left", "", 1), ("one", "left", "x", 1), ("one", "right", "z", 1), ("two", "left", "y", 1), ("three", "right", "w", 2)}
     swapped = compare_exports(spark, f"{scratch}/right", f"{scratch}/left", f"{scratch}/swapped")
     assert {(r.feed, r.right_only, r.left_only) for r in swapped.collect()} == {(r.feed, r.left_only, r.right_only) for r in got.collect()}
+
+
+def test_comparison_stores_only_the_differences(spark, scratch):
+    for side in ("left", "right"):
+        os.makedirs(f"{scratch}/{side}/one")
+        Path(f"{scratch}/{side}/one/_SUCCESS").touch()
+        Path(f"{scratch}/{side}/one/part-0.txt").write_text(f"same\n{side}\n")
+    runs = Path(checkpoint_dir(spark)) / "eventmill"
+    before = set(runs.glob("*"))
+    got = compare_exports(spark, f"{scratch}/left", f"{scratch}/right", f"{scratch}/differences")
+    assert [tuple(r) for r in got.collect()] == [("one", 2, 2, 1, 1, 1)]
+    assert set(runs.glob("*")) == before
