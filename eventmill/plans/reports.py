@@ -38,7 +38,7 @@ DEFAULT_SESSION_GAP_MS = 1_800_000
 HEAVY_USER_SHARE = 0.01
 
 # Unicode White_Space characters, for trimming search words and city names.
-WHITE_SPACE_CLASS = "[\\t\\n\\u000B\\f\\r \\u0085\\u00A0\\u1680\\u2000-\\u200A\\u2028\\u2029\\u202F\\u205F\\u3000]"
+WHITE_SPACE = "\t\n\v\f\r \u0085\u00a0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
 WHITE_SPACE_CLASS_RE2 = (
     "[\\t\\n\\x{0B}\\f\\r \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
 )
@@ -54,7 +54,7 @@ def _tracked(spark: SparkSession, base_dir: str, rules=None, carry=()) -> DataFr
 
 def trim_white_space(c: Column) -> Column:
     """Remove leading and trailing Unicode White_Space."""
-    return F.regexp_replace(c, f"^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+\\z", "")
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def _white_space_trim_sql(col: str) -> str:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from eventmill.operators import routing
 from eventmill.operators.filters import shared_filter
-from eventmill.operators.rules import MATCH_COLUMNS, rules_from_table
+from eventmill.operators.rules import MATCH_COLUMNS
 from eventmill.plans.reports import ASCII_LOWER, ASCII_UPPER, _white_space_trim_sql, trim_white_space
 from eventmill.plans.rule_feeds import _java_pattern_as_re2
 from eventmill.plans.rule_sql import KEPT_ROWS_SQL, RULE_WHERE_SQL, card_pattern_sql
@@ -28,29 +28,24 @@ def near_misses(log: DataFrame, rules_table: DataFrame) -> DataFrame:
     A row nearly matches a rule when all columns that the rule tests are alike its values, but not all
     are equal, and its text pattern matches as it is. Returns ``rule_id, feed, field, expected, found,
     rows, users``, one row for each value that differs; a row that differs in two fields counts for both.
-    One scan serves all rules, and each tested column is normalised once.
+    One scan serves all rules: each tested column is normalised once, and the row then meets the small
+    table of rules.
     """
-    ids = [row.rule_id for row in rules_table.select("rule_id").orderBy("rule_id").collect()]
     # "_" begins the names of the normalised columns.
     kept = log.where(shared_filter()).select("user_id", *MATCH_COLUMNS, *(_alike(F.col(c)).alias(f"_{c}") for c in MATCH_COLUMNS))
-    misses = []
-    for rule_id, rule in zip(ids, rules_from_table(rules_table)):
-        if not rule.equals:
-            continue
-        conditions = [F.col(f"_{column}") == _alike(F.lit(value)) for column, value in rule.equals]
-        if rule.pattern is not None:
-            conditions.append(F.col("element_content").rlike(rule.pattern))
-        near = reduce(and_, conditions)
-        for column, value in rule.equals:
-            fields = {"rule_id": rule_id, "feed": rule.feed, "field": column, "expected": value}
-            miss = F.struct(*(F.lit(v).alias(k) for k, v in fields.items()), F.col(column).alias("found"))
-            misses.append((near & (F.col(column) != value), miss))
-    if not misses:
-        return log.sparkSession.createDataFrame([], "rule_id int, feed string, field string, expected string, found string, rows long, users long")
-    missed = kept.where(reduce(or_, (condition for condition, _ in misses)))
-    found = missed.select("user_id", F.explode(F.array(*(F.when(condition, miss) for condition, miss in misses))).alias("miss"))
+    expected = [f"match_{c}" for c in MATCH_COLUMNS]
+    rules = rules_table.select("rule_id", "feed", "content_pattern", *expected, *(_alike(F.col(c)).alias(f"_{c}") for c in expected))
+    alike = reduce(and_, (F.col(f"match_{c}").isNull() | (F.col(f"_{c}") == F.col(f"_match_{c}")) for c in MATCH_COLUMNS))
+    differs = {c: F.col(c) != F.col(f"match_{c}") for c in MATCH_COLUMNS}
+    matches = F.col("content_pattern").isNull() | F.rlike("element_content", F.col("content_pattern"))
+    missed = kept.join(F.broadcast(rules), alike & reduce(or_, differs.values()) & matches)
+    fields = [
+        F.when(differs[c], F.struct(F.lit(c).alias("field"), F.col(f"match_{c}").alias("expected"), F.col(c).alias("found")))
+        for c in MATCH_COLUMNS
+    ]
+    found = missed.select("user_id", "rule_id", "feed", F.explode(F.array(*fields)).alias("miss"))
     keys = ["rule_id", "feed", "field", "expected", "found"]
-    per_user = found.where("miss is not null").select("user_id", "miss.*").groupBy(*keys, "user_id").agg(F.count("*").alias("n"))
+    per_user = found.where("miss is not null").select("user_id", "rule_id", "feed", "miss.*").groupBy(*keys, "user_id").agg(F.count("*").alias("n"))
     return per_user.groupBy(*keys).agg(F.sum("n").alias("rows"), F.count("*").alias("users"))
 
 

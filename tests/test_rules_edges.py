@@ -13,11 +13,12 @@ from eventmill.operators import routing
 from eventmill.operators.rules import (
     LISTING_CARD_PATTERN,
     LISTING_CARD_PATTERN_LITERAL_D,
+    MATCH_COLUMNS,
     NEWS_BANNER_CLICK,
     NEWS_DETAIL_PAGE_VIEW,
 )
-from eventmill.plans.rule_checks import near_misses
 from eventmill.plans.reports import first_arrivals
+from eventmill.plans.rule_checks import near_misses
 from eventmill.sources.tables import RULE_COLUMNS, MissingColumnsError, conform_track_log
 
 USER = "u0000000042"
