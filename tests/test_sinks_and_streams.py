@@ -264,6 +264,19 @@ def test_streaming_dedupe_keeps_one_row_per_id(spark, sf001, scratch):
     assert out.subtract(log).count() == 0
 
 
+def test_dedupe_takes_a_backlog_in_batches_and_keeps_ids_on_disk(spark, sf001, scratch):
+    source = f"{scratch}/source"
+    log = read_track_log_dir(spark, sf001)
+    log.repartition(3).write.parquet(source)
+    q = jobs.start_dedupe(spark, source, f"{scratch}/out", f"{scratch}/chk", max_bytes_per_trigger=1)
+    q.awaitTermination()
+    batches = [p for p in q.recentProgress if p.numInputRows]
+    assert len(batches) == 3
+    assert any(name.startswith("rocksdb") for name in batches[0].stateOperators[0].customMetrics)
+    out = jobs.read_log_sink(spark, f"{scratch}/out")
+    assert out.count() == out.select("track_id").distinct().count() == log.select("track_id").distinct().count()
+
+
 def test_streamed_counts_equal_the_daily_report_after_each_arrival(spark, odd, scratch):
     source, table = f"{scratch}/source", f"{scratch}/counts"
     log = read_track_log_dir(spark, odd).withColumn("half", F.pmod(F.xxhash64("track_id", "event_time"), F.lit(2)))
