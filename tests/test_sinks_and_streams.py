@@ -11,10 +11,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from eventmill.operators import routing
-from eventmill.operators.rules import BUILTIN_RULES
+from eventmill.operators.rules import BUILTIN_RULES, HOME_PAGE_VIEW
 from eventmill.plans import approx, exports, members, reports, rule_feeds
 from eventmill.sources import feeds as feed_io
-from eventmill.sources.tables import MissingColumnsError, read_table, read_track_log_dir
+from eventmill.sources.tables import TRACK_LOG_SCHEMA, MissingColumnsError, read_table, read_track_log_dir
 from eventmill.streaming import jobs
 from tests.oracle import assert_same_bag, duckdb_rows
 
@@ -264,17 +264,39 @@ def test_streaming_dedupe_keeps_one_row_per_id(spark, sf001, scratch):
     assert out.subtract(log).count() == 0
 
 
-def test_dedupe_takes_a_backlog_in_batches_and_keeps_ids_on_disk(spark, sf001, scratch):
-    source = f"{scratch}/source"
-    log = read_track_log_dir(spark, sf001)
+def land_taps(spark, source):
+    """Three files of made-up home tab taps: 90 rows with 60 ids, by 7 users on 3 days."""
+    rows = [
+        (i % 60, f"{1000000000000000 + i % 7}", f"{1583000000000 + i % 3 * 86400000}", "2020-03-05")
+        for i in range(90)
+    ]
+    taps = spark.createDataFrame(rows, "track_id long, user_id string, event_time string, createday string")
+    tap = dict(HOME_PAGE_VIEW.equals)
+    others = {name: F.lit(tap.get(name)).cast("string") for name in TRACK_LOG_SCHEMA.names if name not in taps.columns}
+    log = taps.withColumns(others).select(TRACK_LOG_SCHEMA.names)
     log.repartition(3).write.parquet(source)
-    q = jobs.start_dedupe(spark, source, f"{scratch}/out", f"{scratch}/chk", max_bytes_per_trigger=1)
+    return log
+
+
+def test_dedupe_takes_a_backlog_in_batches_and_keeps_ids_on_disk(spark, scratch):
+    log = land_taps(spark, f"{scratch}/source")
+    q = jobs.start_dedupe(spark, f"{scratch}/source", f"{scratch}/out", f"{scratch}/chk", max_bytes_per_trigger=1)
     q.awaitTermination()
     batches = [p for p in q.recentProgress if p.numInputRows]
     assert len(batches) == 3
     assert any(name.startswith("rocksdb") for name in batches[0].stateOperators[0].customMetrics)
     out = jobs.read_log_sink(spark, f"{scratch}/out")
-    assert out.count() == out.select("track_id").distinct().count() == log.select("track_id").distinct().count()
+    assert sorted(r.track_id for r in out.collect()) == list(range(60))
+    assert out.subtract(log).isEmpty()
+
+
+def test_streamed_counts_take_a_backlog_in_batches(spark, scratch):
+    table = f"{scratch}/counts"
+    land_taps(spark, f"{scratch}/source")
+    q = jobs.start_feed_counts(spark, f"{scratch}/source", table, f"{scratch}/chk", max_bytes_per_trigger=1)
+    q.awaitTermination()
+    assert len([p for p in q.recentProgress if p.numInputRows]) == 3
+    assert [(r.events, r.users) for r in jobs.read_feed_counts(spark, table).collect()] == [(30, 7)] * 3
 
 
 def test_streamed_counts_equal_the_daily_report_after_each_arrival(spark, odd, scratch):
