@@ -178,10 +178,10 @@ def train_language_model(labelled: DataFrame, sample: int = 4_000, least: int =
     if not model.languages:
         return model
     rate = max(0.95 * sample / len(sizes), least) / sizes["count"]
-    rates = pd.DataFrame({"lang": sizes["lang"], "rate": np.maximum(rate, sizes["first"])})
-    # One row for each language.
+    # One row for each language. From an Arrow table Spark reads them without Python workers.
+    rates = pa.table({"lang": pa.array(sizes["lang"], pa.string()), "rate": np.maximum(rate, sizes["first"])})
     chosen = labelled.select("text", "lang", place.alias("place")).join(
-        F.broadcast(labelled.sparkSession.createDataFrame(rates, "lang string, rate double")), "lang"
+        F.broadcast(labelled.sparkSession.createDataFrame(rates)), "lang"
     )
 
     languages = {lang: i for i, lang in enumerate(model.languages)}

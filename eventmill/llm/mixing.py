@@ -131,7 +131,9 @@ def _slots(sources: DataFrame, seed: int, block: int) -> DataFrame:
         "source_no", "blocks", "shard", "last", "last_words", F.explode(F.sequence("first", F.col("first") + F.col("n") - 1)).alias("slot")
     )
     room = F.when(F.col("slot") == F.col("last"), F.col("last_words")).otherwise(block)
-    return slots.select("source_no", "shard", "slot", pick("slot", "blocks", "source_no").alias("block"), room.alias("room"))
+    # Otherwise Spark runs it once more to drop nulls before a join, with a second Python worker for each task.
+    picked = pick.asNondeterministic()("slot", "blocks", "source_no")
+    return slots.select("source_no", "shard", "slot", picked.alias("block"), room.alias("room"))
 
 
 def row_key(docs: DataFrame) -> Column:

@@ -106,6 +106,12 @@ def test_the_mix_broadcasts_no_slots(make_docs):
     assert re.findall(r"(\w+Join) \[source_no#\d+, block#", plan) == ["SortMergeJoin"]
 
 
+def test_blocks_are_picked_once(make_docs):
+    mix = mix_sources(make_docs([(i, "a b c " * 50) for i in range(20)]))[1]
+    plan = mix._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_rows_differ_by_nulls_too(spark):
     rows = spark.createDataFrame([(1, None, "a"), (1, "a", None), (None, None, "a"), (1, None, "a")], "doc_id long, text string, source string")
     assert rows.select(row_key(rows)).distinct().count() == 3
