merge_tracked_events: find repeated pairs once instead of reading the target for each day

Symptom: merging a log of many days reads far more rows than the log has, and more with every day already merged.
Evidence: with 320,000 log rows the job read 25.4 million; each day's batch read the keys of the whole target, and its own rows three times.
Fix: one pass finds the pairs that each day repeats and stores them by batch; a day's merge reads only its own events and repeats.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1471 -> 848 s, shuffle 2.58 -> 3.18 GB, spill 0.00 -> 0.00 GB, read 36.90 -> 2.65 GB, longest task 15 -> 21 s, peak JVM execution memory of a task 201 -> 369 MB; at 6 GB of input CPU 4397 -> 2855 s, shuffle 15.52 -> 19.06 GB, spill 0.00 -> 0.00 GB, read 179.08 -> 15.87 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 235 -> 604 MB; with hot keys, at 1 GB of input CPU 1269 -> 1015 s, shuffle 2.37 -> 2.95 GB, spill 0.00 -> 0.00 GB, read 35.86 -> 2.43 GB, longest task 16 -> 23 s, peak JVM execution memory of a task 201 -> 369 MB.

@@ -10,7 +10,7 @@ from __future__ import annotations
 from functools import reduce
 from typing import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventmill.functions.json_lines import event_json_line
@@ -219,46 +219,78 @@ def read_day(spark: SparkSession, table: str, day: str) -> DataFrame:
 # --------------------------------------------------------------------------- merging
 
 
-def new_pairs(batch: DataFrame, existing: DataFrame) -> DataFrame:
+def new_pairs(batch: DataFrame, existing: DataFrame, *, only_of_batch: bool = False) -> DataFrame:
     """The best row of each (track_id, event) pair of ``batch`` that ``existing`` lacks.
 
     The smallest (user_id, event_ts, attr_value with NULL first) row of a pair wins, chosen by an
     aggregate. ``existing`` is filtered by the batch's ids where it is read, so that of a large
-    table only the few pairs that may be repeated are shuffled.
+    table only the few pairs that may be repeated are shuffled. With ``only_of_batch`` it has no others,
+    and the ids aren't read for that.
     """
     order = F.struct("user_id", "event_ts", "attr_value", "attr_key", "createday")
     best = batch.groupBy("track_id", "event").agg(F.min(order).alias("_b")).select(
         "track_id", "event", "_b.user_id", "_b.event_ts", "_b.attr_key", "_b.attr_value", "_b.createday"
     )
-    ids = broadcast_if_small(batch.select("track_id"), MERGE_BROADCAST_ROWS)
-    seen = existing.select("track_id", "event").join(ids, "track_id", "left_semi")
+    seen = existing.select("track_id", "event") if only_of_batch else _with_ids_of(batch, existing)
     return best.join(seen, ["track_id", "event"], "left_anti")
 
 
-def merge_batch(spark: SparkSession, batch: DataFrame, target: str) -> None:
+def _with_ids_of(batch: DataFrame, existing: DataFrame) -> DataFrame:
+    """The pairs of ``existing`` whose id is in ``batch``."""
+    ids = broadcast_if_small(batch.select("track_id"), MERGE_BROADCAST_ROWS)
+    return existing.select("track_id", "event").join(ids, "track_id", "left_semi")
+
+
+def merge_batch(spark: SparkSession, batch: DataFrame, target: str, existing: DataFrame | None = None) -> None:
     """Insert the batch's new (track_id, event) pairs into the target table; existing pairs stay.
 
-    Reapplying a batch inserts nothing.
+    Reapplying a batch inserts nothing. A caller that knows which pairs of the batch the target holds
+    gives them as ``existing``; else the keys of the whole target are read.
+    """
+    held = _target_rows(spark, batch, target) if existing is None else existing
+    new_pairs(batch, held, only_of_batch=existing is not None).write.mode("append").parquet(target)
+
+
+def _target_rows(spark: SparkSession, like: DataFrame, target: str) -> DataFrame:
+    """The rows of the target table, which has the columns of ``like``; none if it isn't there yet."""
+    return spark.read.schema(like.schema).parquet(target) if feed_io.path_exists(spark, target) else like.limit(0)
+
+
+def repeated_pairs(events: DataFrame, days: Sequence[str], existing: DataFrame) -> DataFrame:
+    """The pairs of each batch that ``existing`` or an earlier batch has: ``track_id, event, turn``.
+
+    The batches are ``events`` of each of ``days``, and ``turn`` counts them from 0. Reads the keys of
+    both tables once, however many days there are.
     """
-    exists = feed_io.path_exists(spark, target)
-    existing = spark.read.schema(batch.schema).parquet(target) if exists else batch.limit(0)
-    new_pairs(batch, existing).write.mode("append").parquet(target)
+    turns = events.sparkSession.createDataFrame([*enumerate(days)], "turn int, createday string")
+    arriving = events.where(F.col("createday").isin(*days)).join(F.broadcast(turns), "createday")
+    held = _with_ids_of(events, existing).withColumn("turn", F.lit(-1))
+    pairs = arriving.select("track_id", "event", "turn").unionByName(held).distinct()
+    first = F.min("turn").over(Window.partitionBy("track_id", "event"))
+    return pairs.withColumn("first", first).where("turn > first").drop("first")
+
+
+def _stored_by(rows: DataFrame, column: str, name: str) -> DataFrame:
+    """``rows`` stored in a folder for each value of their last column, so that one value's rows are read alone."""
+    folder = work_dir(rows.sparkSession, name)
+    rows.hint("rebalance", column).write.partitionBy(column).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def merge_days(spark: SparkSession, log: DataFrame, target: str, days: Sequence[str] | None = None) -> DataFrame:
     """Apply the log as batches of one arrival day each, ascending, merging into ``target``.
 
-    The routed events are stored once, partitioned by arrival day, so each batch reads only
-    its day's files.
+    The routed events are stored once, and so are the pairs that a batch repeats. Each batch reads
+    only its own part of both, not the target.
     """
     routed = routing.tracked_events(routing.route_events(log), extra=("track_id", "createday"))
-    by_day = work_dir(spark, "events-by-day")
-    routed.hint("rebalance", "createday").write.partitionBy("createday").parquet(by_day)
-    routed = spark.read.schema(routed.schema).parquet(by_day)
+    routed = _stored_by(routed, "createday", "events-by-day")
     if days is None:
-        days = (r[0] for r in routed.select("createday").distinct().orderBy("createday").toLocalIterator())
-    for day in days:
-        merge_batch(spark, routed.where(F.col("createday") == F.lit(day)), target)
+        days = [r[0] for r in routed.select("createday").distinct().orderBy("createday").toLocalIterator()]
+    repeated = _stored_by(repeated_pairs(routed, days, _target_rows(spark, routed, target)), "turn", "repeated-pairs")
+    for turn, day in enumerate(days):
+        batch = routed.where(F.col("createday") == F.lit(day))
+        merge_batch(spark, batch, target, repeated.where(F.col("turn") == turn))
     return spark.read.parquet(target).select(
         "track_id", "event", "user_id", "event_ts", "attr_key", "attr_value", "createday"
     )

@@ -192,6 +192,30 @@ def test_merge_is_idempotent(spark, sf001, scratch):
     assert once == again > 0
 
 
+def test_merging_days_equals_single_batches_without_reading_the_target(spark, scratch, monkeypatch):
+    days = ["2020-03-06", "2020-03-05", "2020-03-07", "2020-03-05"]
+    # Made-up taps: each day has the ids 0, n and n + 1, and a row without an id, which is never a repeat.
+    ids = [(i, day, f"{1583000000000 + n}") for n, day in enumerate(sorted(set(days))) for i in (None, 0, n, n + 1)]
+    log = tap_log(spark, [(i, "1000000000000000", time, day) for i, day, time in ids])
+    merge, files = exports.merge_batch, []
+
+    def merging(session, batch, target, *existing):
+        files.extend(existing[0].inputFiles() if existing else [target])
+        merge(session, batch, target, *existing)
+
+    def rows(target):
+        return Counter(map(tuple, spark.read.parquet(target).collect()))
+
+    events = routing.tracked_events(routing.route_events(log), extra=("track_id", "createday"))
+    monkeypatch.setattr(exports, "merge_batch", merging)
+    for _ in range(2):
+        for day in days:
+            merge(spark, events.where(F.col("createday") == day), f"{scratch}/singly")
+        exports.merge_days(spark, log, f"{scratch}/merged", days)
+        assert rows(f"{scratch}/merged") == rows(f"{scratch}/singly")
+    assert files and not any(f"{scratch}/merged" in file for file in files)
+
+
 def test_merging_shuffles_only_pairs_that_may_be_repeated(spark):
     schema = "track_id long, event string, user_id string, event_ts long, attr_key string, attr_value string, createday string"
     rows = [(1, "a", "u", 1, None, None, "d"), (1, "b", "u", 1, None, None, "d"), (2, "a", "v", 5, None, None, "d"), (2, "a", "u", 9, None, None, "d")]
@@ -264,16 +288,21 @@ def test_streaming_dedupe_keeps_one_row_per_id(spark, sf001, scratch):
     assert out.subtract(log).count() == 0
 
 
+def tap_log(spark, rows):
+    """A log of home tab taps, each given as ``track_id, user_id, event_time, createday``."""
+    taps = spark.createDataFrame(rows, "track_id long, user_id string, event_time string, createday string")
+    tap = dict(HOME_PAGE_VIEW.equals)
+    others = {name: F.lit(tap.get(name)).cast("string") for name in TRACK_LOG_SCHEMA.names if name not in taps.columns}
+    return taps.withColumns(others).select(TRACK_LOG_SCHEMA.names)
+
+
 def land_taps(spark, source):
     """Three files of made-up home tab taps: 90 rows with 60 ids, by 7 users on 3 days."""
     rows = [
         (i % 60, f"{1000000000000000 + i % 7}", f"{1583000000000 + i % 3 * 86400000}", "2020-03-05")
         for i in range(90)
     ]
-    taps = spark.createDataFrame(rows, "track_id long, user_id string, event_time string, createday string")
-    tap = dict(HOME_PAGE_VIEW.equals)
-    others = {name: F.lit(tap.get(name)).cast("string") for name in TRACK_LOG_SCHEMA.names if name not in taps.columns}
-    log = taps.withColumns(others).select(TRACK_LOG_SCHEMA.names)
+    log = tap_log(spark, rows)
     log.repartition(3).write.parquet(source)
     return log
 
