@@ -147,6 +147,8 @@ def start_feed_counts(
     log = read_log_stream(spark, source_dir, max_bytes_per_trigger=max_bytes_per_trigger)
     events = routing.tracked_events(routing.route_events(log))
     events = events.select("event", local_day("event_ts").alias("local_day"), "user_id")
+    # The shuffle that finds new users, named here so that both counts share it and files are read once.
+    events = events.repartition("event", "local_day", "user_id")
     one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
     first_seen = events.dropDuplicates(["event", "local_day", "user_id"])
     changes = events.select("event", "local_day", one.alias("events"), none.alias("users")).unionByName(

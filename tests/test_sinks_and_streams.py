@@ -325,6 +325,7 @@ def test_streamed_counts_take_a_backlog_in_batches(spark, scratch):
     q = jobs.start_feed_counts(spark, f"{scratch}/source", table, f"{scratch}/chk", max_bytes_per_trigger=1)
     q.awaitTermination()
     assert len([p for p in q.recentProgress if p.numInputRows]) == 3
+    assert sum(p.numInputRows for p in q.recentProgress) == 90  # each row is read once
     assert [(r.events, r.users) for r in jobs.read_feed_counts(spark, table).collect()] == [(30, 7)] * 3
 
 
