load_feed_lines: parse each exported line once

Symptom: loading feed folders reads and parses every JSON line twice, first for the malformed lines and again for the events.
Evidence: two stages scan all text files, each with 207,073 lines for a log of 320,000 rows, and are the costliest of the job.
Fix: the parsed lines are stored once, typed; the reject table and the events both come from there.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1947 -> 884 s, shuffle 1.15 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 6.16 -> 4.12 GB, longest task 27 -> 22 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 9464 -> 3701 s, shuffle 6.91 -> 6.91 GB, spill 0.94 -> 0.93 GB, read 36.86 -> 24.72 GB, longest task 43 -> 23 s, peak JVM execution memory of a task 940 -> 906 MB; with hot keys, at 1 GB of input CPU 1762 -> 881 s, shuffle 1.20 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 5.79 -> 3.85 GB, longest task 26 -> 23 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -18,7 +18,7 @@ from eventmill.operators import routing
 from eventmill.operators.joins import broadcast_if_small
 from eventmill.operators.rules import BUILTIN_RULES, HOME_CHOOSE_CITY, HOME_PAGE_VIEW, Rule
 from eventmill.plans.rule_sql import ROUTED_SQL
-from eventmill.session import work_dir
+from eventmill.session import stored, work_dir
 from eventmill.sources import feeds as feed_io
 from eventmill.sources.parts import read_parts, replace_parts
 from eventmill.sources.tables import read_track_log_dir, read_track_log_table
@@ -183,11 +183,13 @@ def load_feed_lines(
 ) -> DataFrame:
     """Read exported feed folders back into typed events; malformed lines go to ``rejects_path``.
 
-    Empty lines are skipped. The reject table (``feed, line``) is written before the
-    events are returned; the events are a lazy read of the same files.
+    Empty lines are skipped. Each line is read and parsed once: the outcome is stored in the shared work
+    folder, the reject table (``feed, line``) is written from it, and the events are a lazy read of it.
     """
     lines = feed_io.read_feed_lines(spark, root, feeds).where(F.col("line") != "")
-    parsed = parse_feed_lines(lines)
+    # The text of a line is needed only if it is malformed.
+    parsed = parse_feed_lines(lines).withColumn("line", F.when(~F.col("ok"), F.col("line")))
+    parsed = stored(parsed, "parsed-lines")
     parsed.where(~F.col("ok")).select("feed", "line").write.mode("errorifexists").parquet(rejects_path)
     return parsed.where(F.col("ok")).select("event", "user_id", "event_ts", "attr_key", "attr_value")
 

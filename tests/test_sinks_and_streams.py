@@ -65,6 +65,19 @@ def test_fixed_file_layout_and_blank_lines(spark, sf001, scratch):
         assert len(parts) == 4
 
 
+def test_loading_reads_each_line_once_and_sets_malformed_ones_aside(spark, scratch):
+    # Made-up lines, some of them malformed on purpose.
+    tap, view = '{"event":"a","userId":"u","timestamp":5}', '{"event":"b","userId":"v","timestamp":6,"attrs":{"id":"7"}}'
+    malformed = ["no JSON", '{"event":"a","userId":"u","timestamp":"5"}', '{"event":"a","userId":null,"timestamp":5}', '{"event":"a"}']
+    for feed, lines in (("one", [tap, "", tap, *malformed]), ("two", [view, malformed[0]])):
+        spark.createDataFrame([(line,) for line in lines], "line string").write.text(f"{scratch}/feeds/{feed}")
+    loaded = exports.load_feed_lines(spark, f"{scratch}/feeds", f"{scratch}/rejects", ["one", "two"])
+    assert Counter(map(tuple, loaded.collect())) == {("a", "u", 5, None, None): 2, ("b", "v", 6, "id", "7"): 1}
+    rejects = Counter(map(tuple, spark.read.parquet(f"{scratch}/rejects").collect()))
+    assert rejects == Counter([*(("one", line) for line in malformed), ("two", malformed[0])])
+    assert not any(f"{scratch}/feeds" in file for file in loaded.inputFiles())
+
+
 def test_resume_writes_only_missing_feeds(spark, sf001, scratch):
     log = read_track_log_dir(spark, sf001)
     root = f"{scratch}/resume"
